@@ -22,17 +22,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def half_even_div(numerator: Column, denominator: int) -> Column:
-    """round_half_even(numerator / denominator) for long numerators, exactly."""
+def half_even_div(numerator: Column, denominator: int | Column) -> Column:
+    """round_half_even(numerator / denominator) for long values and a positive denominator, exactly."""
     n = numerator.cast("long")
-    rem = F.pmod(n, F.lit(denominator))
-    quot = (n - rem).cast("long") / F.lit(denominator)
-    quot = quot.cast("long")
+    d = denominator if isinstance(denominator, Column) else F.lit(denominator)
+    rem = F.pmod(n, d)
+    quot = ((n - rem) / d).cast("long")
     twice = rem * 2
     return (
-        F.when(n.isNull(), F.lit(None).cast("long"))
-        .when(twice > denominator, quot + 1)
-        .when((twice == denominator) & (F.pmod(quot, F.lit(2)) == 1), quot + 1)
+        F.when(n.isNull() | d.isNull(), F.lit(None).cast("long"))
+        .when(twice > d, quot + 1)
+        .when((twice == d) & (F.pmod(quot, F.lit(2)) == 1), quot + 1)
         .otherwise(quot)
     )
 
