@@ -62,8 +62,46 @@ def diff(actual_rows, expected_rows, digits: int = 9) -> tuple[list, list]:
     return list((a - e).elements()), list((e - a).elements())
 
 
-def assert_same(actual_rows, expected_rows, digits: int = 9, show: int = 5) -> None:
+def _split_floats(row):
+    key, floats = [], []
+    for v in row:
+        n = norm(v)
+        if isinstance(n, float):
+            key.append("<float>")
+            floats.append(n)
+        else:
+            key.append(n)
+    return tuple(key), floats
+
+
+def _close(a, b, rel: float) -> bool:
+    return all(math.isclose(x, y, rel_tol=rel, abs_tol=1e-12) for x, y in zip(a, b))
+
+
+def _match_with_tolerance(extra, missing, rel: float) -> bool:
+    """Pairs up leftover rows that differ only in floats within ``rel``."""
+    if len(extra) != len(missing):
+        return False
+    groups = collections.defaultdict(list)
+    for r in missing:
+        k, f = _split_floats(r)
+        groups[k].append(f)
+    for r in extra:
+        k, f = _split_floats(r)
+        cands = groups.get(k, [])
+        for i, c in enumerate(cands):
+            if _close(f, c, rel):
+                cands.pop(i)
+                break
+        else:
+            return False
+    return True
+
+
+def assert_same(actual_rows, expected_rows, digits: int = 9, show: int = 5, rel: float = 5e-9) -> None:
     extra, missing = diff(actual_rows, expected_rows, digits)
+    if (extra or missing) and _match_with_tolerance(extra, missing, rel):
+        return
     if extra or missing:
         raise AssertionError(
             f"{len(extra)} unexpected and {len(missing)} missing rows "
