@@ -65,12 +65,11 @@ def diff(actual_rows, expected_rows, digits: int = 9) -> tuple[list, list]:
 def _split_floats(row):
     key, floats = [], []
     for v in row:
-        n = norm(v)
-        if isinstance(n, float):
+        if isinstance(v, float) and not math.isnan(v):
             key.append("<float>")
-            floats.append(n)
+            floats.append(v)
         else:
-            key.append(n)
+            key.append(norm(v))
     return tuple(key), floats
 
 
@@ -78,29 +77,28 @@ def _close(a, b, rel: float) -> bool:
     return all(math.isclose(x, y, rel_tol=rel, abs_tol=1e-12) for x, y in zip(a, b))
 
 
-def _match_with_tolerance(extra, missing, rel: float) -> bool:
-    """Pairs up leftover rows that differ only in floats within ``rel``."""
-    if len(extra) != len(missing):
+def _match_with_tolerance(actual_rows, expected_rows, rel: float) -> bool:
+    """True when the rows pair up, equal except for floats within ``rel`` of each other."""
+    if len(actual_rows) != len(expected_rows):
         return False
-    groups = collections.defaultdict(list)
-    for r in missing:
+    groups = collections.defaultdict(lambda: ([], []))
+    for r in actual_rows:
         k, f = _split_floats(r)
-        groups[k].append(f)
-    for r in extra:
+        groups[k][0].append(f)
+    for r in expected_rows:
         k, f = _split_floats(r)
-        cands = groups.get(k, [])
-        for i, c in enumerate(cands):
-            if _close(f, c, rel):
-                cands.pop(i)
-                break
-        else:
+        groups[k][1].append(f)
+    for got, want in groups.values():
+        if len(got) != len(want):
+            return False
+        if not all(_close(a, b, rel) for a, b in zip(sorted(got), sorted(want))):
             return False
     return True
 
 
-def assert_same(actual_rows, expected_rows, digits: int = 9, show: int = 5, rel: float = 5e-9) -> None:
+def assert_same(actual_rows, expected_rows, digits: int = 9, show: int = 5, rel: float = 1e-9) -> None:
     extra, missing = diff(actual_rows, expected_rows, digits)
-    if (extra or missing) and _match_with_tolerance(extra, missing, rel):
+    if (extra or missing) and _match_with_tolerance(actual_rows, expected_rows, rel):
         return
     if extra or missing:
         raise AssertionError(

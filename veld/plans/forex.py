@@ -177,9 +177,11 @@ def conversion_rates(t: DataFrame, pairs: tuple[str, str] = ("MRVZAR", "WAKMRV")
     """
     mrvzar, wakmrv = pairs
     dedup = dedup_ticks(t).select("pair_name", hour_start("timestamp").alias("hour_start"), mid_price().alias("price"))
+    # A decimal average would round at ten places; the mean is wanted as a double.
+    price = F.col("price").cast("double")
     hourly = dedup.groupBy("hour_start").agg(
-        F.avg(F.when(F.col("pair_name") == mrvzar, F.col("price"))).cast("double").alias("mrvzar_avg"),
-        F.avg(F.when(F.col("pair_name") == wakmrv, F.col("price"))).cast("double").alias("wakmrv_avg"),
+        F.avg(F.when(F.col("pair_name") == mrvzar, price)).alias("mrvzar_avg"),
+        F.avg(F.when(F.col("pair_name") == wakmrv, price)).alias("wakmrv_avg"),
     )
     spine = hourly.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
