@@ -66,3 +66,20 @@ def halo_chunks(numbered: DataFrame, size: int, halo: int) -> DataFrame:
 def chunk_window(keys: Sequence[str]) -> Window:
     """Window spec for frames inside a chunk, ordered by the row number."""
     return Window.partitionBy(*keys, "__chunk").orderBy("__ord")
+
+
+def dense_index(df: DataFrame, name: str = "__idx") -> DataFrame:
+    """Adds ``name``: 0..n-1, unique and dense, without moving rows between partitions.
+
+    Rows are numbered inside their partition; one count per partition (a few
+    rows) gives each partition's offset.  The input is read twice, so the caller
+    persists it: both passes must see the same partitions in the same order.
+    """
+    d = df.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
+    counts = d.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
+    return d.join(F.broadcast(offsets), "__pid").withColumn(name, F.col("__off") + local).drop(
+        "__pid", "__mid", "__off"
+    )

@@ -55,17 +55,21 @@ def _warehouse(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (a local or test session) is a folder under the warehouse chosen and set.
+    It is the cluster's ``spark.checkpoint.dir`` as configured (the root, not
+    the per-application folder Spark adds beneath it, so streaming checkpoints
+    survive a restart of the application).  Only when the setting is absent (a
+    bare local session) is a folder under the warehouse chosen and set.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    base = configured or f"{_warehouse(spark)}/_veld_work"
-    sc.setCheckpointDir(base)
-    return (sc.getCheckpointDir() or base).rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    base = f"{_warehouse(spark)}/_veld_work"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
 
 
 def output_dir(spark: SparkSession) -> str:
