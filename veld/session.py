@@ -91,3 +91,12 @@ def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
 def scratch_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Where a job over ``source_dir`` keeps checkpoints or staged input ``name``."""
     return f"{work_dir(spark)}/{source_key(source_dir)}/{name}"
+
+
+def stream_checkpoint(spark: SparkSession, target: str) -> str:
+    """Checkpoint folder of the stream that writes ``target``.
+
+    Keyed by the sink, so a stream pointed at a new sink starts from the
+    beginning instead of resuming a checkpoint that fed another table.
+    """
+    return f"{work_dir(spark)}/streams/{hashlib.sha1(target.encode()).hexdigest()[:16]}"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from veld.plans import crm
-from veld.session import scratch_path, table_path
+from veld.session import stream_checkpoint, table_path
 from veld.sources import sinks
 from veld.streaming.batches import BATCH_COL, read_batches, run_until_drained, stream_table, write_batch
 
@@ -46,7 +46,7 @@ def change_apply_job(spark: SparkSession, base: str, max_files_per_trigger: int
     """Streams the change log, writes the current tables, returns one row per present key."""
     root = table_path(spark, base, "stream/crm")
     stream = stream_table(spark, base, "crm_changes", CHANGE_SCHEMA, max_files_per_trigger)
-    run_until_drained(stream, lambda df, bid: apply_batch(df, bid, f"{root}/log"), scratch_path(spark, base, "ckpt/crm"))
+    run_until_drained(stream, lambda df, bid: apply_batch(df, bid, f"{root}/log"), stream_checkpoint(spark, root))
     log = read_batches(spark, f"{root}/log", CHANGE_SCHEMA).drop(BATCH_COL)
     materialize(spark, log, root)
     return crm.current_state_summary(log)

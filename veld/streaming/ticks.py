@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veld.operators.ordered import dense_index
-from veld.session import scratch_path, table_path
+from veld.session import stream_checkpoint, table_path
 from veld.streaming.batches import BATCH_COL, read_batches, run_until_drained, stream_table, write_batch
 
 TICK_MESSAGE_SCHEMA = T.StructType(
@@ -51,7 +51,7 @@ def tick_stream_persist_job(spark: SparkSession, base: str, max_files_per_trigge
     """Streams tick messages into the raw forex table; stops once the input is drained."""
     target = table_path(spark, base, "stream/raw_ticks")
     stream = stream_table(spark, base, "fx_ticks", TICK_MESSAGE_SCHEMA, max_files_per_trigger)
-    run_until_drained(stream, lambda df, bid: persist_batch(df, bid, target), scratch_path(spark, base, "ckpt/ticks"))
+    run_until_drained(stream, lambda df, bid: persist_batch(df, bid, target), stream_checkpoint(spark, target))
     schema = T.StructType(
         [T.StructField("id", T.LongType())] + list(TICK_MESSAGE_SCHEMA.fields)
         + [T.StructField("ingested_at", T.TimestampNTZType())]

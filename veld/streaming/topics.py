@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veld.operators.dedup import distinct_rows
-from veld.session import scratch_path, table_path
+from veld.session import stream_checkpoint, table_path
 from veld.sources.tables import read_table
 from veld.streaming.batches import BATCH_COL, read_batches, run_until_drained, stream_table, write_batch
 from veld.streaming.decode import CDR_TOPICS
@@ -54,7 +54,7 @@ def subscribe_job(spark: SparkSession, base: str, servers: str | None = None) ->
     """Every record of the CDR topics, columns unchanged, persisted restart-safely."""
     target = table_path(spark, base, "topics/cdr_records")
     stream = read_topics(spark, CDR_TOPICS, base, servers)
-    run_until_drained(stream, lambda df, bid: write_batch(df, target, bid), scratch_path(spark, base, "ckpt/subscribe"))
+    run_until_drained(stream, lambda df, bid: write_batch(df, target, bid), stream_checkpoint(spark, target))
     return read_batches(spark, target, TOPIC_SCHEMA).drop(BATCH_COL)
 
 
@@ -106,7 +106,7 @@ def archive_job(spark: SparkSession, base: str, servers: str | None = None) -> D
     registry = table_path(spark, base, "topics/archive_topics")
     stream = read_topics(spark, None, base, servers)
     run_until_drained(stream, lambda df, bid: archive_batch(df, bid, target, registry),
-                      scratch_path(spark, base, "ckpt/archive"))
+                      stream_checkpoint(spark, target))
     return spark.read.parquet(target).select(*ARCHIVE_COLUMNS)
 
 
