@@ -235,3 +235,11 @@ def test_profile_lines_with_odd_rows(spark):
     assert {r.state: r.customers for r in profiles.customers_by_state(split).collect()} == {"KT": 1, "Vale": 1}
     assert {r.gender: r.share for r in profiles.gender_share(split).collect()} == {"Female": 0.33, "male": 0.33,
                                                                                       "row": 0.33}
+
+
+def test_ema_chunk_restarts_stay_within_tolerance(spark, tables, monkeypatch):
+    from tests.support import assert_same, duck
+
+    monkeypatch.setattr(forex, "CHUNK_ROWS", 400)
+    got = [tuple(r) for r in forex.true_ema(forex.ticks(spark, tables)).collect()]
+    assert_same(got, duck(tables).execute(forex.TRUE_EMA_SQL).fetchall())

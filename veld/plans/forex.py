@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from veld.functions.time import hour_start, time_bucket
 from veld.operators.dedup import first_per_key
 from veld.operators.ordered import chunk_window, halo_chunks, number_rows
-from veld.session import table_path, use_utc
+from veld.session import table_path, use_utc, work_dir
 from veld.sources import sinks
 from veld.sources.tables import read_table
 
@@ -89,7 +89,13 @@ def _half_up_mean(total: Column, n: Column) -> Column:
 
 
 def _chunked(bars: DataFrame, halo: int) -> DataFrame:
-    numbered = number_rows(bars, SERIES, ["bar_time"], "bar_time")
+    """Bars numbered per series and cut into halo chunks.
+
+    Numbering reads the bars twice (span counts, then rows), so the bars are
+    checkpointed first; they are far smaller than the ticks they come from.
+    """
+    work_dir(bars.sparkSession)
+    numbered = number_rows(bars.checkpoint(eager=True), SERIES, ["bar_time"], "bar_time")
     return halo_chunks(numbered, CHUNK_ROWS, halo)
 
 
@@ -117,29 +123,34 @@ def prepared_bars(t: DataFrame, periods: tuple[int, ...] = INDICATOR_PERIODS) ->
     )
 
 
+def _ema_per_chunk(periods: tuple[int, ...]):
+    """The recursion over one chunk, seeded by the chunk's first (halo) bar."""
+
+    def run(pdf):
+        pdf = pdf.sort_values("__ord")
+        for n in periods:
+            pdf[f"ema{n}"] = pdf["open_price"].ewm(alpha=2.0 / (n + 1), adjust=False).mean()
+        return pdf[pdf["__home"]][["pair_name", "timeframe", "bar_time", "open_price"] + [f"ema{n}" for n in periods]]
+
+    return run
+
+
 def true_ema(t: DataFrame, periods: tuple[int, ...] = INDICATOR_PERIODS) -> DataFrame:
     """Textbook EMA of bar opens: EMA_1 = open_1, EMA_t = a*open_t + (1-a)*EMA_(t-1), a = 2/(n+1).
 
-    The recursion is folded over a bounded frame of the latest bars
-    (``EMA_FRAME``); older bars weigh less than 1e-12 relative to the price,
-    and the series start is exact because the frame then holds every bar.
+    The recursion runs per halo chunk of each series (a vectorised pass in the
+    chunk's task); each chunk restarts it ``EMA_FRAME`` bars before its first
+    own bar, where the weight left on the restart value is below 1e-12.  The
+    first chunk starts at the series' first bar, so the seed is exact.
     """
     bars = ohlc_bars(t).withColumn("open_price", F.col("open_price").cast("double"))
     chunks = _chunked(bars, max(EMA_FRAME[n] for n in periods) - 1)
-    w = chunk_window(SERIES)
-    cols = []
-    for n in periods:
-        a = 2.0 / (n + 1)
-        window = F.collect_list("open_price").over(w.rowsBetween(-(EMA_FRAME[n] - 1), 0))
-        ema = F.aggregate(
-            F.slice(window, 2, EMA_FRAME[n]),
-            F.element_at(window, 1),
-            lambda acc, x: x * a + acc * (1.0 - a),
-        )
-        cols.append(ema.alias(f"ema{n}"))
-    return chunks.select("pair_name", "timeframe", "bar_time", "open_price", *cols, "__home").where("__home").drop(
-        "__home"
+    schema = (
+        "pair_name string, timeframe string, bar_time timestamp_ntz, open_price double, "
+        + ", ".join(f"ema{n} double" for n in periods)
     )
+    cols = chunks.select("pair_name", "timeframe", "bar_time", "open_price", "__ord", "__chunk", "__home")
+    return cols.groupBy(*SERIES, "__chunk").applyInPandas(_ema_per_chunk(periods), schema)
 
 
 def true_atr(t: DataFrame, periods: tuple[int, ...] = INDICATOR_PERIODS) -> DataFrame:

@@ -162,28 +162,26 @@ def distinct_usage(data: DataFrame, voice: DataFrame) -> DataFrame:
 def usage_by_interval(data: DataFrame, voice: DataFrame, minutes: tuple[int, ...] = INTERVAL_MINUTES) -> DataFrame:
     """Event count and volume per interval, subscriber, category and usage type.
 
-    The finest interval is aggregated from the records; coarser ones roll up
-    from it (every width divides the next), so each record is read once.
+    Records are aggregated once to the finest interval; each of those rows is
+    then repeated once per interval width and rolled up in a single second
+    aggregate (every width is a multiple of the finest), so the records are
+    read and shuffled once.
     """
     usage = distinct_usage(data, voice).where(F.col("msisdn").isNotNull())
     keys = ["msisdn", "category", "usage_type"]
-    finest = sorted(minutes)[0]
-    base = usage.groupBy(time_bucket("ts", f"{finest} minutes").alias("interval_start"), *keys).agg(
-        F.count(F.lit(1)).alias("event_count"), F.sum("amount").cast("long").alias("volume")
+    widths = sorted(minutes)
+    finest = widths[0]
+    base = usage.groupBy(time_bucket("ts", f"{finest} minutes").alias("__start"), *keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("amount").alias("__v")
     )
-    layers = []
-    for m in sorted(minutes):
-        if m == finest:
-            level = base
-        else:
-            level = base.groupBy(time_bucket("interval_start", f"{m} minutes").alias("interval_start"), *keys).agg(
-                F.sum("event_count").cast("long").alias("event_count"), F.sum("volume").cast("long").alias("volume")
-            )
-        layers.append(level.select(F.lit(m).alias("interval_minutes"), "interval_start", *keys, "event_count", "volume"))
-    out = layers[0]
-    for layer in layers[1:]:
-        out = out.unionByName(layer)
-    return out
+    level = F.explode(F.array(*[F.lit(m) for m in widths])).alias("interval_minutes")
+    levels = base.select(level, "__start", *keys, "__n", "__v")
+    start = F.coalesce(*[F.when(F.col("interval_minutes") == m, time_bucket("__start", f"{m} minutes"))
+                         for m in widths])
+    return levels.groupBy("interval_minutes", start.alias("interval_start"), *keys).agg(
+        F.sum("__n").cast("long").alias("event_count"), F.sum("__v").cast("long").alias("volume")
+    ).select(F.col("interval_minutes").cast("int").alias("interval_minutes"), "interval_start", *keys,
+             "event_count", "volume")
 
 
 def hourly_usage_cost(data: DataFrame, voice: DataFrame) -> DataFrame:
