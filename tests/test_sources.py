@@ -41,7 +41,10 @@ def test_unreadable_csv_is_an_error(spark, scratch):
 
 def test_snapshot_reload_replaces_only_that_day(spark, scratch):
     target = os.path.join(scratch, "snap")
-    day = lambda v: spark.createDataFrame([(v,)], "v long")
+
+    def day(v):
+        return spark.createDataFrame([(v,)], "v long")
+
     sinks.write_snapshot(day(1), target, "2026-03-01")
     sinks.write_snapshot(day(2), target, "2026-03-02")
     sinks.write_snapshot(day(3), target, "2026-03-01")

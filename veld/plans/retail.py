@@ -14,6 +14,7 @@ join splits that partition, and every count is a partial (map-side) aggregate.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -262,9 +263,12 @@ def sales_aggregated_job(spark: SparkSession, base: str, snapshot_date: str = DE
                          at: str | None = DEFAULT_LOAD_TIME) -> DataFrame:
     """Daily sales report: snapshot the inputs, aggregate the day's snapshots, snapshot the result."""
     use_utc(spark)
-    users = shoppers_snapshot_load(spark, base, snapshot_date, at).drop("snapshot_date", "_ingest_time")
-    orders = purchases_snapshot_load(spark, base, snapshot_date, at).drop("snapshot_date", "_ingest_time")
-    stores = stores_snapshot(spark, base, snapshot_date, at).drop("snapshot_date", "_ingest_time")
+    # The three loads are independent small jobs; submitting them together
+    # lets the scheduler run them side by side instead of one after another.
+    loads = (shoppers_snapshot_load, purchases_snapshot_load, stores_snapshot)
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        futures = [pool.submit(load, spark, base, snapshot_date, at) for load in loads]
+        users, orders, stores = [f.result().drop("snapshot_date", "_ingest_time") for f in futures]
     result = sales_aggregated(users, orders, stores)
     target = table_path(spark, base, "reports/sales_aggregated")
     sinks.write_snapshot(result, target, snapshot_date)

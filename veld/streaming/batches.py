@@ -21,9 +21,16 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH_COL = "_batch"
 
 
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed Parquet table read as a file stream (each new part file is new input)."""
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """A landed Parquet table read as a file stream (each new part file is new input).
+
+    Micro-batches take at most ``max_files_per_trigger`` files, so a backlog is
+    drained in bounded batches.
+    """
     path = f"{base.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

@@ -16,7 +16,14 @@ from pyspark.sql import types as T
 from veld.plans import crm
 from veld.session import stream_checkpoint, table_path
 from veld.sources import sinks
-from veld.streaming.batches import BATCH_COL, read_batches, run_until_drained, stream_table, write_batch
+from veld.streaming.batches import (
+    BATCH_COL,
+    MAX_FILES_PER_TRIGGER,
+    read_batches,
+    run_until_drained,
+    stream_table,
+    write_batch,
+)
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -42,7 +49,8 @@ def materialize(spark: SparkSession, log: DataFrame, root: str) -> None:
     sinks.replace_table(crm.current_devices(log), f"{root}/devices")
 
 
-def change_apply_job(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def change_apply_job(spark: SparkSession, base: str,
+                        max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Streams the change log, writes the current tables, returns one row per present key."""
     root = table_path(spark, base, "stream/crm")
     stream = stream_table(spark, base, "crm_changes", CHANGE_SCHEMA, max_files_per_trigger)

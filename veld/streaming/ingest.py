@@ -49,8 +49,17 @@ DROPS = {
 REGISTRY_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
 
-def read_drops(spark: SparkSession, landing: str, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream ``<kind>_*.csv`` files under ``landing`` (any depth), with their name and path."""
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def read_drops(spark: SparkSession, landing: str, kind: str,
+               max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Stream ``<kind>_*.csv`` files under ``landing`` (any depth), with their name and path.
+
+    A micro-batch takes at most ``max_files_per_trigger`` files; that also
+    bounds the per-batch list of file names that is broadcast for the
+    seen-before check.
+    """
     schema, _ = DROPS[kind]
     reader = (
         spark.readStream.schema(schema)
@@ -80,7 +89,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, target: str, registry: str, st
 
 
 def ingest_drops(spark: SparkSession, landing: str, kind: str, target: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Ingest every drop that has landed and stop; returns the raw table."""
     schema, stamp_col = DROPS[kind]
     stream = read_drops(spark, landing, kind, max_files_per_trigger)

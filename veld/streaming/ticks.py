@@ -17,7 +17,14 @@ from pyspark.sql import types as T
 
 from veld.operators.ordered import dense_index
 from veld.session import stream_checkpoint, table_path
-from veld.streaming.batches import BATCH_COL, read_batches, run_until_drained, stream_table, write_batch
+from veld.streaming.batches import (
+    BATCH_COL,
+    MAX_FILES_PER_TRIGGER,
+    read_batches,
+    run_until_drained,
+    stream_table,
+    write_batch,
+)
 
 TICK_MESSAGE_SCHEMA = T.StructType(
     [
@@ -47,7 +54,8 @@ def persist_batch(batch: DataFrame, batch_id: int, target: str) -> None:
         messages.unpersist()
 
 
-def tick_stream_persist_job(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def tick_stream_persist_job(spark: SparkSession, base: str,
+                        max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Streams tick messages into the raw forex table; stops once the input is drained."""
     target = table_path(spark, base, "stream/raw_ticks")
     stream = stream_table(spark, base, "fx_ticks", TICK_MESSAGE_SCHEMA, max_files_per_trigger)

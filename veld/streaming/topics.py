@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from veld.operators.dedup import distinct_rows
 from veld.session import stream_checkpoint, table_path
 from veld.sources.tables import read_table
-from veld.streaming.batches import BATCH_COL, read_batches, run_until_drained, stream_table, write_batch
+from veld.streaming.batches import BATCH_COL, MAX_FILES_PER_TRIGGER, read_batches, run_until_drained, stream_table, write_batch
 from veld.streaming.decode import CDR_TOPICS
 
 TOPIC_SCHEMA = T.StructType(
@@ -30,6 +30,8 @@ TOPIC_SCHEMA = T.StructType(
 )
 MESSAGES_TABLE = "cdr_messages"
 
+# Records per micro-batch from Kafka when the caller sets no bound.
+MAX_OFFSETS_PER_TRIGGER = 5_000_000
 # Archive ids pack (topic number, partition, offset) into one bigint.
 TOPIC_BITS, PARTITION_BITS, OFFSET_BITS = 10, 10, 43
 
@@ -41,11 +43,10 @@ def read_topics(spark: SparkSession, topics: tuple[str, ...] | None, base: str |
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
         reader = reader.option("subscribe", ",".join(topics)) if topics else reader.option("subscribePattern", ".*")
         reader = reader.option("startingOffsets", "earliest")
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+        reader = reader.option("maxOffsetsPerTrigger", max_per_trigger or MAX_OFFSETS_PER_TRIGGER)
         raw = reader.load().withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
     else:
-        raw = stream_table(spark, base, MESSAGES_TABLE, TOPIC_SCHEMA, max_per_trigger)
+        raw = stream_table(spark, base, MESSAGES_TABLE, TOPIC_SCHEMA, max_per_trigger or MAX_FILES_PER_TRIGGER)
     raw = raw.select(*[f.name for f in TOPIC_SCHEMA.fields])
     return raw.where(F.col("topic").isin(*topics)) if topics else raw
 
