@@ -78,14 +78,21 @@ def read_drops(spark: SparkSession, landing: str, kind: str,
 def ingest_batch(batch: DataFrame, batch_id: int, target: str, registry: str, stamp_col: str) -> None:
     spark = batch.sparkSession
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    # One landing per file name within the batch, and none whose name was ingested before.
-    landings = batch.groupBy("file_name").agg(F.min("__path").alias("__path"))
-    seen = read_batches(spark, registry, REGISTRY_SCHEMA, before=batch_id).select("file_name")
-    fresh = landings.join(seen, "file_name", "left_anti")
-    rows = batch.join(F.broadcast(fresh), ["file_name", "__path"], "left_semi")
-    cols = [c for c in batch.columns if c not in ("file_name", "__path")]
-    write_batch(rows.select(*cols, "file_name", F.lit(at).cast("timestamp_ntz").alias(stamp_col)), target, batch_id)
-    write_batch(fresh.select("file_name"), registry, batch_id)
+    # The batch's files are read once: the landing choice and the rows both use them.
+    batch = batch.persist()
+    try:
+        # One landing per file name within the batch, and none whose name was ingested before.
+        landings = batch.groupBy("file_name").agg(F.min("__path").alias("__path"))
+        seen = read_batches(spark, registry, REGISTRY_SCHEMA, before=batch_id).select("file_name")
+        fresh = landings.join(seen, "file_name", "left_anti").persist()
+        rows = batch.join(F.broadcast(fresh), ["file_name", "__path"], "left_semi")
+        cols = [c for c in batch.columns if c not in ("file_name", "__path")]
+        stamped = rows.select(*cols, "file_name", F.lit(at).cast("timestamp_ntz").alias(stamp_col))
+        write_batch(stamped, target, batch_id)
+        write_batch(fresh.select("file_name"), registry, batch_id)
+        fresh.unpersist()
+    finally:
+        batch.unpersist()
 
 
 def ingest_drops(spark: SparkSession, landing: str, kind: str, target: str, checkpoint: str,
