@@ -37,6 +37,7 @@ CASES = {
     "api_daily": (usage_api.usage_api_daily_job, usage_api.DAILY_CALL_USAGE_SQL),
     "api_summary": (usage_api.usage_api_summary_job, usage_api.CALL_SUMMARY_PER_SUBSCRIBER_SQL),
     "api_feed": (usage_api.usage_api_feed_job, usage_api.HOURLY_FEED_ONE_SUBSCRIBER_SQL),
+    "api_one_subscriber": (usage_api.usage_api_summary_for_subscriber_job, usage_api.ONE_SUBSCRIBER_CALL_SUMMARY_SQL),
     "api_document": (usage_api.usage_api_document_job, usage_api.DAILY_USAGE_DOCUMENT_SQL),
     "api_filter": (usage_api.usage_filter_job, usage_api.CALLS_OF_ONE_SUBSCRIBER_IN_DATES_SQL),
     "tick_dedup": (forex.tick_dedup_job, forex.FIRST_WRITE_PER_TICK_SQL),

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from veld.operators.dedup import last_per_key
 from veld.plans.forex import conversion_rates
 from veld.plans.forex import ticks as fx_ticks
 from veld.plans.telecom import cdr_data, cdr_voice, hourly_usage_cost
@@ -56,7 +57,6 @@ DEVICE_IMAGE = T.StructType(
     ]
 )
 IMAGES = {"accounts": ACCOUNT_IMAGE, "addresses": ADDRESS_IMAGE, "devices": DEVICE_IMAGE}
-KEY_NAMES = {"accounts": "account_id", "addresses": "account_id", "devices": "device_id"}
 WRITE_OPS = ("r", "c", "u")
 
 
@@ -176,10 +176,9 @@ def flattened_accounts(log: DataFrame) -> DataFrame:
 
 def phone_owners(accounts: DataFrame) -> DataFrame:
     """Each phone number's account: the latest modified, then the larger id, when shared."""
-    best = accounts.where(F.col("phone_number").isNotNull()).groupBy("phone_number").agg(
-        F.max(F.struct("modified_ts", "account_id")).alias("__a")
-    )
-    return best.select(F.col("phone_number").alias("msisdn"), F.col("__a.account_id").alias("account_id"))
+    phones = accounts.where(F.col("phone_number").isNotNull()).select("phone_number", "modified_ts", "account_id")
+    best = last_per_key(phones, ["phone_number"], ["modified_ts", "account_id"])
+    return best.select(F.col("phone_number").alias("msisdn"), "account_id")
 
 
 def running_balance(log: DataFrame, data: DataFrame, voice: DataFrame, ticks: DataFrame) -> DataFrame:

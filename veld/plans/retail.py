@@ -275,12 +275,6 @@ def sales_aggregated_job(spark: SparkSession, base: str, snapshot_date: str = DE
     return sinks.read_snapshot(spark, target, snapshot_date).drop("snapshot_date")
 
 
-def sales_aggregated_from_tables(spark: SparkSession, base: str) -> DataFrame:
-    """The sales report computed straight from the landed tables (no snapshot round trip)."""
-    use_utc(spark)
-    return sales_aggregated(_shoppers(spark, base), _purchases(spark, base), _stores(spark, base))
-
-
 def _csv_report(spark: SparkSession, df: DataFrame, target: str, schema: str) -> DataFrame:
     sinks.write_csv(df, target)
     return spark.read.schema(schema).option("header", True).csv(target)
@@ -417,10 +411,6 @@ SELECT TRY_CAST(store_id AS BIGINT) AS store_id, name, address, hours,
 FROM stores
 """
 
-USERS_EXTRACT_SQL = r"""
-SELECT user_id, name, gender, age, address, date_joined FROM shoppers
-"""
-
 WIDE_SALES_SQL = r"""
 WITH u AS (SELECT DISTINCT * FROM shoppers), o AS (SELECT DISTINCT * FROM purchases)
 SELECT o.order_no, o.user_id, o.product_list, o.date_purchased, o.store_id,

@@ -122,9 +122,6 @@ def usage_feed(data: DataFrame, voice: DataFrame, msisdn: str, start_time: str,
     )
 
 
-USAGE_ENTRY = "struct<date:date,total_calls:bigint,voice_calls:bigint,video_calls:bigint,total_duration_seconds:bigint>"
-
-
 def usage_documents(voice: DataFrame) -> DataFrame:
     """One response document per subscriber: daily rows newest first and the record count.
 
@@ -155,6 +152,13 @@ def usage_api_summary_job(spark: SparkSession, base: str, msisdn: str | None = N
     return call_usage_summary(cdr_voice(spark, base), msisdn, start_date, end_date)
 
 
+def usage_api_summary_for_subscriber_job(spark: SparkSession, base: str, msisdn: str = DEFAULT_MSISDN,
+                                         start_date=None, end_date=None) -> DataFrame:
+    """The summary for one subscriber: always one row, zero counts when there are no calls."""
+    use_utc(spark)
+    return call_usage_summary(cdr_voice(spark, base), msisdn, start_date, end_date)
+
+
 def usage_api_feed_job(spark: SparkSession, base: str, msisdn: str = DEFAULT_MSISDN,
                        start_time: str = DEFAULT_FEED_START, end_time: str = DEFAULT_FEED_END) -> DataFrame:
     use_utc(spark)
@@ -195,6 +199,16 @@ FROM (SELECT DISTINCT * FROM cdr_voice) WHERE msisdn IS NOT NULL
 GROUP BY msisdn
 """
 
+ONE_SUBSCRIBER_CALL_SUMMARY_SQL = r"""
+SELECT '279900000001' AS msisdn, COUNT(*) AS total_calls,
+       COUNT(*) FILTER (WHERE call_type = 'voice') AS voice_calls,
+       COUNT(*) FILTER (WHERE call_type = 'video') AS video_calls,
+       SUM(call_duration_sec)::BIGINT AS total_duration_seconds, AVG(call_duration_sec) AS avg_duration_seconds,
+       COUNT(DISTINCT CAST(start_time AS DATE)) AS active_days, MIN(start_time) AS first_call,
+       MAX(start_time) AS last_call
+FROM (SELECT DISTINCT * FROM cdr_voice) WHERE msisdn = '279900000001'
+"""
+
 HOURLY_FEED_ONE_SUBSCRIBER_SQL = r"""
 WITH u AS (
   SELECT msisdn, event_datetime AS ts, 'data' AS category, data_type AS usage_type,

@@ -43,10 +43,6 @@ def replace_table(df: DataFrame, target: str, fmt: str = "parquet", options: dic
         writer.save(target)
 
 
-def read_back(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target)
-
-
 def write_snapshot(df: DataFrame, target: str, snapshot_date: str | dt.date,
                    expected: T.StructType | None = None, not_null: list[str] | None = None) -> None:
     """Idempotent daily load: replace the ``snapshot_date`` partition, keep every other day.
