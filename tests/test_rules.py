@@ -243,3 +243,21 @@ def test_ema_chunk_restarts_stay_within_tolerance(spark, tables, monkeypatch):
     monkeypatch.setattr(forex, "CHUNK_ROWS", 400)
     got = [tuple(r) for r in forex.true_ema(forex.ticks(spark, tables)).collect()]
     assert_same(got, duck(tables).execute(forex.TRUE_EMA_SQL).fetchall())
+
+
+def test_money_text(spark):
+    from veld.functions.money import money_text
+
+    df = spark.createDataFrame([(Decimal("400.00"),), (Decimal("0.005"),), (Decimal("1234567.8"),)],
+                               "a decimal(18,3)")
+    assert [r[0] for r in df.select(money_text("a")).collect()] == ["ZAR 400.00", "ZAR 0.01", "ZAR 1234567.80"]
+
+
+def test_share_map_and_latest(spark):
+    lines = spark.createDataFrame([("A,Female,1,x-y,2020/01/01",), ("B,Male,2,x-y,2020/01/01",),
+                                   ("C,Female,3,x-y,2020/01/02",)], "value string")
+    assert profiles.share_map(profiles.split_lines(lines)).first().shares == {"Female": 0.67, "Male": 0.33}
+    from veld.operators.ordered import latest
+
+    df = spark.createDataFrame([(i, i % 3) for i in range(20)], "id long, g long")
+    assert [r.id for r in latest(df, ["g", "id"], 3).collect()] == [17, 14, 11]

@@ -102,3 +102,28 @@ def test_flat_map_rows_can_drop_and_repeat(spark):
     out = flat_map_rows(df, lambda r: [{"n": r["n"], "k": k} for k in range(r["n"] - 1)], "n long, k long")
     assert sorted(tuple(r) for r in out.collect()) == [(2, 0), (3, 0), (3, 1)]
     assert out.where(F.col("n") == 1).count() == 0
+
+
+def test_lines_with_a_header_per_part_file(spark, scratch):
+    target = os.path.join(scratch, "with_header")
+    df = spark.createDataFrame([("a;b,c",), ('x "y"',)], "value string").repartition(2)
+    sinks.write_lines(df, target, header="User;Gender")
+    parts = [os.path.join(target, f) for f in os.listdir(target) if f.startswith("part-")]
+    lines = []
+    for p in parts:
+        with open(p) as fh:
+            content = fh.read().splitlines()
+        if content:
+            assert content[0] == "User;Gender"
+            lines += content[1:]
+    assert sorted(lines) == sorted(["a;b,c", 'x "y"'])
+
+
+def test_read_stored_one_day(spark, scratch):
+    from veld.sources.tables import read_stored
+
+    target = os.path.join(scratch, "stored")
+    sinks.write_snapshot(spark.createDataFrame([(1,)], "v long"), target, "2026-03-01")
+    sinks.write_snapshot(spark.createDataFrame([(2,)], "v long"), target, "2026-03-02")
+    assert [r.v for r in read_stored(spark, target, "2026-03-02").collect()] == [2]
+    assert read_stored(spark, target).count() == 2

@@ -63,6 +63,11 @@ def halo_chunks(numbered: DataFrame, size: int, halo: int) -> DataFrame:
     )
 
 
+def latest(df: DataFrame, by: Sequence[str], n: int = 10) -> DataFrame:
+    """The ``n`` rows greatest in ``by`` (a preview); planned as a top-k, not a full sort."""
+    return df.orderBy(*[F.col(c).desc() for c in by]).limit(n)
+
+
 def chunk_window(keys: Sequence[str]) -> Window:
     """Window spec for frames inside a chunk, ordered by the row number."""
     return Window.partitionBy(*keys, "__chunk").orderBy("__ord")

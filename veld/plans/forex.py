@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from veld.functions.time import hour_start, time_bucket
 from veld.operators.dedup import first_per_key
-from veld.operators.ordered import chunk_window, halo_chunks, number_rows
+from veld.operators.ordered import chunk_window, halo_chunks, latest, number_rows
 from veld.session import table_path, use_utc, work_dir
 from veld.sources import sinks
 from veld.sources.tables import read_table
@@ -176,7 +176,7 @@ def true_atr(t: DataFrame, periods: tuple[int, ...] = INDICATOR_PERIODS) -> Data
 
 def recent_ticks(t: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` latest ticks (ties: larger id first); a top-k, not a sort of the table."""
-    return t.orderBy(F.col("timestamp").desc(), F.col("id").desc()).limit(n)
+    return latest(t, ["timestamp", "id"], n)
 
 
 def conversion_rates(t: DataFrame, pairs: tuple[str, str] = ("MRVZAR", "WAKMRV")) -> DataFrame:
@@ -227,12 +227,13 @@ def tick_messages(t: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def prepared_bars_job(spark: SparkSession, base: str) -> DataFrame:
-    """Replaces the prepared forex table with bars and indicators."""
+def prepared_bars_job(spark: SparkSession, base: str, ordered: bool = False) -> DataFrame:
+    """Replaces the prepared forex table with bars and indicators; ``ordered`` serves them by series and time."""
     use_utc(spark)
     target = table_path(spark, base, "prepared/forex")
     sinks.replace_table(prepared_bars(ticks(spark, base)), target)
-    return spark.read.parquet(target)
+    out = spark.read.parquet(target)
+    return out.orderBy("pair_name", "timeframe", "bar_time") if ordered else out
 
 
 def tick_dedup_job(spark: SparkSession, base: str) -> DataFrame:

@@ -106,6 +106,12 @@ def gender_share(split: DataFrame) -> DataFrame:
     return gender_counts(split).select("gender", "share")
 
 
+def share_map(split: DataFrame) -> DataFrame:
+    """All gender shares as one map in one row (built from the per-value rows)."""
+    shares = gender_share(split).where(F.col("gender").isNotNull())
+    return shares.agg(F.map_from_entries(F.collect_list(F.struct("gender", "share"))).alias("shares"))
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -229,10 +229,11 @@ def voice_cost_rating_job(spark: SparkSession, base: str) -> DataFrame:
     return rate_voice(cdr_voice(spark, base))
 
 
-def tower_session_layer_job(spark: SparkSession, base: str) -> DataFrame:
-    """Replaces the prepared tower-session table."""
+def tower_session_layer_job(spark: SparkSession, base: str, ordered: bool = False) -> DataFrame:
+    """Replaces the prepared tower-session table; ``ordered`` serves sessions newest first."""
     use_utc(spark)
-    return _write_and_read(spark, tower_sessions(cdr_data(spark, base)), table_path(spark, base, "prepared/sessions"))
+    out = _write_and_read(spark, tower_sessions(cdr_data(spark, base)), table_path(spark, base, "prepared/sessions"))
+    return out.orderBy(F.col("session_start").desc_nulls_first()) if ordered else out
 
 
 def tower_sessions_per_hour_job(spark: SparkSession, base: str) -> DataFrame:

@@ -141,9 +141,12 @@ def usage_documents(voice: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def usage_api_daily_job(spark: SparkSession, base: str, start_date=None, end_date=None) -> DataFrame:
+def usage_api_daily_job(spark: SparkSession, base: str, start_date=None, end_date=None,
+                        ordered: bool = False) -> DataFrame:
+    """Daily call usage; ``ordered`` serves each subscriber's days newest first."""
     use_utc(spark)
-    return daily_call_usage(cdr_voice(spark, base), start_date, end_date).select(*DAILY_COLUMNS)
+    daily = daily_call_usage(cdr_voice(spark, base), start_date, end_date).select(*DAILY_COLUMNS)
+    return daily.orderBy("msisdn", F.col("date").desc_nulls_first()) if ordered else daily
 
 
 def usage_api_summary_job(spark: SparkSession, base: str, msisdn: str | None = None, start_date=None,

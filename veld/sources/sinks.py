@@ -25,9 +25,26 @@ def write_csv(df: DataFrame, uri: str, sep: str = ",") -> None:
     )
 
 
-def write_lines(df: DataFrame, uri: str, column: str = "value") -> None:
-    """Text file set, one line per row of ``column``; replaces earlier output."""
-    df.select(F.col(column).cast("string").alias("value")).write.mode("overwrite").text(uri)
+def write_lines(df: DataFrame, uri: str, column: str = "value", header: str | None = None) -> None:
+    """Text file set, one line per row of ``column``; replaces earlier output.
+
+    With ``header``, every part file starts with that line.
+    """
+    lines = df.select(F.col(column).cast("string").alias(header or "value"))
+    if header is None:
+        lines.write.mode("overwrite").text(uri)
+        return
+    # One column, no separator in use and quoting off: the CSV writer emits the
+    # lines unchanged and the column name as each part file's first line.
+    (
+        lines.write.mode("overwrite")
+        .option("header", True)
+        .option("sep", "\u0001")
+        .option("quote", "")
+        .option("escape", "")
+        .option("emptyValue", "")
+        .csv(uri)
+    )
 
 
 def replace_table(df: DataFrame, target: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
