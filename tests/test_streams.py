@@ -105,3 +105,12 @@ def test_windowed_counts_use_minute_windows(spark, tables):
     assert out.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 60 SECONDS")).count() == 0
     total = out.agg(F.sum("event_count")).first()[0]
     assert total == spark.read.parquet(os.path.join(tables, "cdr_data.parquet")).count()
+
+
+def test_summary_stream_reports_live_counts(spark, scratch):
+    base = os.path.join(scratch, "live_tables")
+    _land(os.path.join(base, "cdr_messages.parquet"), "part-0.parquet", _messages([
+        ("cdr_data", 1, json.dumps(DATA_JSON).encode()), ("cdr_voice", 2, b"junk")]))
+    query = summaries.run_daily_summary_stream(spark, base)
+    observed = query.lastProgress["observedMetrics"]["cdr_summary"]
+    assert (observed["cdr_data_processed"], observed["cdr_voice_quarantined"]) == (1, 1)
