@@ -2,9 +2,9 @@
 
 Ticks of two currency pairs (MRVZAR, WAKMRV) are stored with an insert-order
 ``id``; a tick may be stored twice under a new id.  Bars of the mid price are
-built per pair for M1, M30 and H1 with one aggregate over the ticks (the three
-timeframes are an ``explode``, so the ticks are scanned once), then the
-indicators run over bars.
+built per pair for M1 with one aggregate over the ticks; M30 and H1 roll up
+from the M1 bars, so each tick is aggregated once.  The indicators run over
+bars.
 
 Scale notes: bars grow with the time span, not with tick volume, but there
 are only six (pair, timeframe) series, so trailing frames run over halo chunks
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from veld.functions.time import hour_start, time_bucket
+from veld.functions.time import hour_start, time_bucket, width_micros
 from veld.operators.dedup import first_per_key
 from veld.operators.ordered import chunk_window, halo_chunks, latest, number_rows
 from veld.session import table_path, use_utc, work_dir
@@ -55,26 +55,30 @@ def ohlc_bars(t: DataFrame, timeframes: dict[str, str] = TIMEFRAMES) -> DataFram
     """Open, high, low and close of the mid price per pair, timeframe and bar.
 
     Open and close are the earliest and latest ticks by time, ties broken by
-    the smaller and larger id.  Only periods with ticks give a bar.
+    the smaller and larger id.  Only periods with ticks give a bar.  Ticks are
+    aggregated once, to the finest timeframe; coarser bars roll up from those
+    bars (first open, last close, max high, min low), which is exact because
+    every width is a multiple of the finest.
     """
-    frames = F.array(*[F.struct(F.lit(k).alias("tf"), F.lit(v).alias("w")) for k, v in timeframes.items()])
-    priced = t.select("pair_name", "timestamp", "id", mid_price().alias("price")).withColumn(
-        "__tf", F.explode(frames)
+    point = F.struct("timestamp", "id", "price")
+    widths = sorted(timeframes.items(), key=lambda kv: width_micros(kv[1]))
+    finest = widths[0][1]
+    priced = t.select("pair_name", "timestamp", "id", mid_price().alias("price"))
+    base = priced.groupBy("pair_name", time_bucket("timestamp", finest).alias("bar_time")).agg(
+        F.min(point).alias("__first"), F.max(point).alias("__last"),
+        F.max("price").alias("high_price"), F.min("price").alias("low_price"),
     )
-    bar_time = F.coalesce(
-        *[F.when(F.col("__tf.tf") == k, time_bucket("timestamp", v)) for k, v in timeframes.items()]
+    frames = F.explode(F.array(*[F.struct(F.lit(n).alias("tf"), F.lit(w).alias("w")) for n, w in widths]))
+    levels = base.select("*", frames.alias("__tf"))
+    bar_time = F.coalesce(*[F.when(F.col("__tf.tf") == n, time_bucket("bar_time", w)) for n, w in widths])
+    bars = levels.groupBy("pair_name", F.col("__tf.tf").alias("timeframe"), bar_time.alias("bar_time")).agg(
+        F.min("__first").alias("__first"), F.max("__last").alias("__last"),
+        F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"),
     )
-    point = F.struct("timestamp", "id", "price")
-    return (
-        priced.withColumn("timeframe", F.col("__tf.tf"))
-        .withColumn("bar_time", bar_time)
-        .groupBy("pair_name", "timeframe", "bar_time")
-        .agg(
-            F.min(point)["price"].alias("open_price"),
-            F.max("price").alias("high_price"),
-            F.min("price").alias("low_price"),
-            F.max(point)["price"].alias("close_price"),
-        )
+    return bars.select(
+        "pair_name", "timeframe", "bar_time",
+        F.col("__first.price").alias("open_price"), "high_price", "low_price",
+        F.col("__last.price").alias("close_price"),
     )
 
 
