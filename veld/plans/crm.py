@@ -22,7 +22,7 @@ from veld.operators.dedup import last_per_key
 from veld.plans.forex import conversion_rates
 from veld.plans.forex import ticks as fx_ticks
 from veld.plans.telecom import cdr_data, cdr_voice, hourly_usage_cost
-from veld.session import table_path, use_utc
+from veld.session import table_path, use_utc, work_dir
 from veld.sources import sinks
 from veld.sources.tables import read_table
 
@@ -69,6 +69,39 @@ def parse_ts(text: Column) -> Column:
     return text.try_cast("timestamp_ntz")
 
 
+def reduced_log(log: DataFrame) -> DataFrame:
+    """The change log cut down to what the current tables need, checkpointed once.
+
+    Per (table, key): the deciding event; for devices also every write after
+    the key's latest delete (the owner is the first of them).  Jobs that build
+    all three tables read this instead of scanning the full log five times.
+    """
+    latest = log.groupBy("source_table", "key_id").agg(
+        F.max(F.struct("lsn", "op", "after")).alias("__e"),
+        F.max(F.when(F.col("op") == "d", F.col("lsn"))).alias("__last_delete"),
+    )
+    deciding = latest.select(
+        F.col("__e.lsn").alias("lsn"), F.lit(None).cast("long").alias("ts_ms"), "source_table",
+        F.col("__e.op").alias("op"), "key_id", F.lit(None).cast("string").alias("before"),
+        F.col("__e.after").alias("after"),
+    )
+    last_delete = latest.where(F.col("source_table") == "devices").select("key_id", "__last_delete")
+    device_writes = (
+        log.where((F.col("source_table") == "devices") & F.col("op").isin(*WRITE_OPS))
+        .join(last_delete, "key_id")
+        .where(F.col("__last_delete").isNull() | (F.col("lsn") > F.col("__last_delete")))
+        .groupBy("key_id").agg(F.min(F.struct("lsn", "after")).alias("__w"))
+        .select(F.col("__w.lsn").alias("lsn"), F.lit(None).cast("long").alias("ts_ms"),
+                F.lit("devices").alias("source_table"), F.lit("c").alias("op"), "key_id",
+                F.lit(None).cast("string").alias("before"), F.col("__w.after").alias("after"))
+    )
+    # The first write after the last delete is kept as a write, and the deciding
+    # event keeps its own op; together they give the same current tables.
+    reduced = deciding.unionByName(device_writes).dropDuplicates(["source_table", "key_id", "lsn"])
+    work_dir(log.sparkSession)
+    return reduced.checkpoint(eager=True)
+
+
 def latest_events(log: DataFrame, table: str) -> DataFrame:
     """The deciding event per key of one table: greatest lsn (a redelivered lsn is a copy)."""
     events = log.where(F.col("source_table") == table)
@@ -170,8 +203,10 @@ def flatten(accounts: DataFrame, addresses: DataFrame, devices: DataFrame) -> Da
     )
 
 
-def flattened_accounts(log: DataFrame) -> DataFrame:
-    return flatten(current_accounts(log), current_addresses(log), current_devices(log))
+def flattened_accounts(log: DataFrame, reduce: bool = True) -> DataFrame:
+    """Accounts with address and devices; the log is reduced once first (see ``reduced_log``)."""
+    small = reduced_log(log) if reduce else log
+    return flatten(current_accounts(small), current_addresses(small), current_devices(small))
 
 
 def phone_owners(accounts: DataFrame) -> DataFrame:
@@ -187,8 +222,9 @@ def running_balance(log: DataFrame, data: DataFrame, voice: DataFrame, ticks: Da
     The running total is a window per account over already-aggregated hourly
     rows, so its size follows the number of hours, not the usage records.
     """
-    flat = flattened_accounts(log)
-    owners = phone_owners(current_accounts(log))
+    small = reduced_log(log)
+    flat = flattened_accounts(small, reduce=False)
+    owners = phone_owners(current_accounts(small))
     usage = hourly_usage_cost(data, voice).join(owners, "msisdn")
     rates = conversion_rates(ticks).select("hour_start", "wak_per_zar")
     hourly = usage.groupBy("account_id", "hour_start").agg(F.sum("total_zar").alias("hour_zar")).join(

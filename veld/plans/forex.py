@@ -198,6 +198,9 @@ def conversion_rates(t: DataFrame, pairs: tuple[str, str] = ("MRVZAR", "WAKMRV")
         F.avg(F.when(F.col("pair_name") == mrvzar, price)).alias("mrvzar_avg"),
         F.avg(F.when(F.col("pair_name") == wakmrv, price)).alias("wakmrv_avg"),
     )
+    # The spine's bounds and the join both read the hourly means: compute them once.
+    work_dir(t.sparkSession)
+    hourly = hourly.checkpoint(eager=True)
     spine = hourly.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
     )
