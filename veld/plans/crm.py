@@ -95,9 +95,10 @@ def reduced_log(log: DataFrame) -> DataFrame:
                 F.lit("devices").alias("source_table"), F.lit("c").alias("op"), "key_id",
                 F.lit(None).cast("string").alias("before"), F.col("__w.after").alias("after"))
     )
-    # The first write after the last delete is kept as a write, and the deciding
-    # event keeps its own op; together they give the same current tables.
-    reduced = deciding.unionByName(device_writes).dropDuplicates(["source_table", "key_id", "lsn"])
+    # The first write after the last delete is kept as a write and the deciding
+    # event keeps its own op.  When they are the same event it appears twice
+    # with one lsn and one image, which neither reducer can tell apart.
+    reduced = deciding.unionByName(device_writes)
     work_dir(log.sparkSession)
     return reduced.checkpoint(eager=True)
 
