@@ -114,3 +114,24 @@ def test_summary_stream_reports_live_counts(spark, scratch):
     query = summaries.run_daily_summary_stream(spark, base)
     observed = query.lastProgress["observedMetrics"]["cdr_summary"]
     assert (observed["cdr_data_processed"], observed["cdr_voice_quarantined"]) == (1, 1)
+
+
+def test_tick_messages_round_trip(spark, tables):
+    from decimal import Decimal
+
+    from veld.plans import forex
+
+    t = forex.ticks(spark, tables).select("timestamp", "pair_name", "bid_price", "ask_price", "spread")
+    rows = t.collect()
+    msgs = forex.tick_messages(t).collect()
+    expected = sorted(
+        (json.dumps(f"{r.pair_name}-{r.timestamp:%Y-%m-%d %H:%M}"),
+         (r.timestamp.strftime("%Y-%m-%d %H:%M:%S.%f"), r.pair_name, r.bid_price, r.ask_price, r.spread))
+        for r in rows
+    )
+    got = []
+    for m in msgs:
+        v = json.loads(m.value, parse_float=Decimal)
+        got.append((m.key, (v["timestamp"], v["pair_name"], Decimal(v["bid_price"]), Decimal(v["ask_price"]),
+                            Decimal(v["spread"]))))
+    assert sorted(got) == expected
