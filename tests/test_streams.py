@@ -135,3 +135,33 @@ def test_tick_messages_round_trip(spark, tables):
         got.append((m.key, (v["timestamp"], v["pair_name"], Decimal(v["bid_price"]), Decimal(v["ask_price"]),
                             Decimal(v["spread"]))))
     assert sorted(got) == expected
+
+
+def test_new_drop_reaches_the_summary_within_a_minute(spark, scratch):
+    import time
+
+    from veld.session import table_path
+    from veld.streaming.batches import read_batches
+
+    base = os.path.join(scratch, "latency_tables")
+    folder = os.path.join(base, "cdr_messages.parquet")
+    _land(folder, "part-0.parquet", _messages([("cdr_data", 1, json.dumps(DATA_JSON).encode())]))
+    query = summaries.run_daily_summary_stream(spark, base, processing_time="1 second")
+    try:
+        root = table_path(spark, base, "stream/daily_summary")
+
+        def records() -> int:
+            partials = read_batches(spark, f"{root}/partials", summaries.PARTIAL_SCHEMA)
+            return partials.agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
+
+        deadline = time.time() + 60
+        while records() < 1 and time.time() < deadline:
+            time.sleep(0.5)
+        landed = time.time()
+        _land(folder, "part-1.parquet", _messages([("cdr_voice", 2, VOICE_DICT.encode())]))
+        while records() < 2 and time.time() < landed + 60:
+            time.sleep(0.5)
+        assert records() == 2
+        assert time.time() - landed < 60
+    finally:
+        query.stop()
