@@ -96,9 +96,10 @@ def scratch_path(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def stream_checkpoint(spark: SparkSession, target: str) -> str:
-    """Checkpoint folder of the stream that writes ``target``.
+    """Checkpoint folder of the stream that writes ``target``: ``<target>/_checkpoint``.
 
-    Keyed by the sink, so a stream pointed at a new sink starts from the
-    beginning instead of resuming a checkpoint that fed another table.
+    It lives inside the sink (readers skip ``_`` folders), so the two cannot
+    drift apart: a removed or new sink starts from the beginning instead of
+    resuming a checkpoint that fed another table.
     """
-    return f"{work_dir(spark)}/streams/{hashlib.sha1(target.encode()).hexdigest()[:16]}"
+    return f"{target.rstrip('/')}/_checkpoint"

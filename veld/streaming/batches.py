@@ -5,7 +5,9 @@ result is written to its own ``_batch=<id>`` partition with dynamic partition
 overwrite.  A retried batch replaces exactly what its first attempt wrote, and
 a restart resumes from the query checkpoint, so nothing is lost or repeated.
 Summaries store per-batch partial sums and add them up on read; that keeps
-late events without a watermark and needs no state store.
+late events without a watermark and needs no state store.  A stream's
+checkpoint and registries sit in ``_``-prefixed folders inside its sink, which
+Parquet readers skip.
 """
 
 from __future__ import annotations

@@ -5,7 +5,9 @@ file stream with a declared schema; the source file name comes from the file
 metadata.  A drop can land a second time under the same name (for example in a
 retry folder), so the job keeps a registry of ingested names and skips names
 seen before.  Rows and registry entries of a micro-batch are written to that
-batch's partition, so a retried batch rewrites the same output.
+batch's partition, so a retried batch rewrites the same output.  The registry
+and the stream checkpoint live inside the table's folder (``_files``,
+``_checkpoint``), so they always describe the rows that are there.
 """
 
 from __future__ import annotations
@@ -100,7 +102,7 @@ def ingest_drops(spark: SparkSession, landing: str, kind: str, target: str, chec
     """Ingest every drop that has landed and stop; returns the raw table."""
     schema, stamp_col = DROPS[kind]
     stream = read_drops(spark, landing, kind, max_files_per_trigger)
-    registry = f"{target}_files"
+    registry = f"{target.rstrip('/')}/_files"
     run_until_drained(stream, lambda df, bid: ingest_batch(df, bid, target, registry, stamp_col), checkpoint)
     full = T.StructType(list(schema.fields) + [T.StructField("file_name", T.StringType()),
                                                T.StructField(stamp_col, T.TimestampNTZType())])

@@ -104,7 +104,7 @@ def archive_batch(batch: DataFrame, batch_id: int, target: str, registry: str) -
 def archive_job(spark: SparkSession, base: str, servers: str | None = None) -> DataFrame:
     """Every record of every topic, raw bytes kept, with a stable archive id."""
     target = table_path(spark, base, "topics/archive")
-    registry = table_path(spark, base, "topics/archive_topics")
+    registry = f"{target}/_topics"
     stream = read_topics(spark, None, base, servers)
     run_until_drained(stream, lambda df, bid: archive_batch(df, bid, target, registry),
                       stream_checkpoint(spark, target))
