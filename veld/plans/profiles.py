@@ -87,21 +87,26 @@ def customers_by_state(split: DataFrame) -> DataFrame:
     )
 
 
-def gender_counts(split: DataFrame) -> DataFrame:
-    """Lines per gender value (case kept) with each value's share, half-even to two decimals.
+def category_share(df: DataFrame, col: str, digits: int = 2) -> DataFrame:
+    """Rows per value of ``col`` (case kept) and each value's share, half-even to ``digits`` places.
 
     The total is a window sum over the already-aggregated counts, one row per
-    distinct value, so no line-level data is gathered in one place.
+    distinct value, so no row-level data is gathered in one place.  Shares are
+    rounded on integers, so a tie is decided exactly.
     """
-    counts = _records(split, 2).groupBy(_field(2).alias("gender")).agg(F.count(F.lit(1)).alias("customers"))
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("customers"))
     total = F.sum("customers").over(Window.partitionBy())
+    scale = 10**digits
     return counts.withColumn("__total", total).select(
-        "gender",
-        "customers",
-        (half_even_div(F.col("customers") * 100, F.col("__total")) / 100.0).alias("share"),
+        col, "customers", (half_even_div(F.col("customers") * scale, F.col("__total")) / scale).alias("share")
     )
 
 
+def gender_counts(split: DataFrame) -> DataFrame:
+    """Lines per gender value (field 2, case kept) with each value's share of all counted lines."""
+    return category_share(_records(split, 2).select(_field(2).alias("gender")), "gender")
+
+
 def gender_share(split: DataFrame) -> DataFrame:
     return gender_counts(split).select("gender", "share")
 
