@@ -10,6 +10,8 @@ null.)
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +52,16 @@ def time_bucket(ts: str | Column, width: str | int) -> Column:
     return F.timestamp_add("MICROSECOND", -F.pmod(offset, F.lit(w)), c)
 
 
+def ntz_literal(value: dt.datetime | str) -> Column:
+    """A ``timestamp_ntz`` literal built from its text, so no time zone is involved.
+
+    (A naive ``datetime`` passed to ``lit`` is read in the Python process's
+    zone and then converted in the session's.)
+    """
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def hour_start(ts: str | Column) -> Column:
     return time_bucket(ts, "1 hour")
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veld.functions.text import province
-from veld.functions.time import whole_seconds
+from veld.functions.time import ntz_literal, whole_seconds
 from veld.operators.dedup import distinct_rows
 from veld.operators.schema import check_schema, mismatch_frame, schema_mismatches
 from veld.session import table_path, use_utc
@@ -80,7 +80,7 @@ def with_ingest(schema: T.StructType) -> T.StructType:
 
 def add_ingest_time(df: DataFrame, at: str | dt.datetime | None = None, name: str = "_ingest_time") -> DataFrame:
     """Stamp one load time on every row (``at``, or the query's current time)."""
-    stamp = F.lit(at).cast("timestamp_ntz") if at is not None else F.localtimestamp()
+    stamp = ntz_literal(at) if at is not None else F.localtimestamp()
     return df.withColumn(name, stamp)
 
 

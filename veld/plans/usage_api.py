@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veld.functions.time import hour_start
+from veld.functions.time import hour_start, ntz_literal
 from veld.operators.dedup import distinct_rows
 from veld.plans.telecom import cdr_data, cdr_voice, distinct_usage
 from veld.session import use_utc
@@ -35,10 +35,10 @@ def date_bounds(ts: str, start_date: str | dt.date | None, end_date: str | dt.da
     cond = F.col(ts).isNotNull()
     if start_date is not None:
         lo = dt.datetime.combine(_day(start_date), dt.time())
-        cond = cond & (F.col(ts) >= F.lit(lo).cast("timestamp_ntz"))
+        cond = cond & (F.col(ts) >= ntz_literal(lo))
     if end_date is not None:
         hi = dt.datetime.combine(_day(end_date) + dt.timedelta(days=1), dt.time())
-        cond = cond & (F.col(ts) < F.lit(hi).cast("timestamp_ntz"))
+        cond = cond & (F.col(ts) < ntz_literal(hi))
     return cond
 
 
@@ -105,11 +105,11 @@ def usage_feed(data: DataFrame, voice: DataFrame, msisdn: str, start_time: str,
     hi = dt.datetime.strptime(end_time, "%Y%m%d%H%M%S")
     d = data.where(
         (F.col("msisdn") == msisdn)
-        & F.col("event_datetime").between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"))
+        & F.col("event_datetime").between(ntz_literal(lo), ntz_literal(hi))
     )
     v = voice.where(
         (F.col("msisdn") == msisdn)
-        & F.col("start_time").between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"))
+        & F.col("start_time").between(ntz_literal(lo), ntz_literal(hi))
     )
     usage = distinct_usage(d, v)
     return usage.groupBy("msisdn", "category", "usage_type", hour_start("ts").alias("__hour")).agg(

@@ -72,5 +72,6 @@ def read_parquet_day(spark: SparkSession, uri: str, date_col: str, day: str | dt
     hi = lo + dt.timedelta(days=1)
     df = spark.read.parquet(uri)
     ts_type = df.schema[date_col].dataType.simpleString()
-    lo_c, hi_c = F.lit(lo).cast(ts_type), F.lit(hi).cast(ts_type)
+    lo_c = F.lit(lo.isoformat(sep=" ")).cast(ts_type)
+    hi_c = F.lit(hi.isoformat(sep=" ")).cast(ts_type)
     return df.where((F.col(date_col) >= lo_c) & (F.col(date_col) < hi_c))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from veld.functions.time import ntz_literal
 from veld.streaming.batches import BATCH_COL, read_batches, run_until_drained, write_batch
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -89,7 +90,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, target: str, registry: str, st
         fresh = landings.join(seen, "file_name", "left_anti").persist()
         rows = batch.join(F.broadcast(fresh), ["file_name", "__path"], "left_semi")
         cols = [c for c in batch.columns if c not in ("file_name", "__path")]
-        stamped = rows.select(*cols, "file_name", F.lit(at).cast("timestamp_ntz").alias(stamp_col))
+        stamped = rows.select(*cols, "file_name", ntz_literal(at).alias(stamp_col))
         write_batch(stamped, target, batch_id)
         write_batch(fresh.select("file_name"), registry, batch_id)
         fresh.unpersist()

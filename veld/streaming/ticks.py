@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from veld.functions.time import ntz_literal
 from veld.operators.ordered import dense_index
 from veld.session import stream_checkpoint, table_path
 from veld.streaming.batches import (
@@ -47,7 +48,7 @@ def persist_batch(batch: DataFrame, batch_id: int, target: str) -> None:
         out = numbered.select(
             (F.lit(batch_id).cast("long") * (1 << ID_SHIFT) + F.col("__idx")).alias("id"),
             *[f.name for f in TICK_MESSAGE_SCHEMA.fields],
-            F.lit(at).cast("timestamp_ntz").alias("ingested_at"),
+            ntz_literal(at).alias("ingested_at"),
         )
         write_batch(out, target, batch_id)
     finally:
