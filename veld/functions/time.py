@@ -63,10 +63,12 @@ def ntz_literal(value: dt.datetime | str) -> Column:
 
 
 def hour_start(ts: str | Column) -> Column:
+    """Start of the clock hour holding ``ts``."""
     return time_bucket(ts, "1 hour")
 
 
 def whole_seconds(ts: str | Column) -> Column:
+    """``ts`` cut to whole seconds."""
     return time_bucket(ts, "1 second")
 
 

@@ -54,6 +54,7 @@ def schema_mismatches(actual: T.StructType, expected: T.StructType) -> list[Mism
 
 
 def mismatch_frame(spark: SparkSession, mismatches: list[Mismatch]) -> DataFrame:
+    """Mismatches as a DataFrame of column, expected type, actual type and problem."""
     rows = [(m.column_name, m.expected_type, m.actual_type, m.problem) for m in mismatches]
     return spark.createDataFrame(rows, MISMATCH_SCHEMA)
 

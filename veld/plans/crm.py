@@ -61,6 +61,7 @@ WRITE_OPS = ("r", "c", "u")
 
 
 def changes(spark: SparkSession, base: str) -> DataFrame:
+    """The CRM change log table."""
     return read_table(spark, base, "crm_changes")
 
 
@@ -119,6 +120,7 @@ def current_rows(log: DataFrame, table: str) -> DataFrame:
 
 
 def current_accounts(log: DataFrame) -> DataFrame:
+    """Present accounts: the deciding event's after image per account."""
     rows = current_rows(log, "accounts")
     return rows.select(
         F.col("key_id").alias("account_id"),
@@ -128,6 +130,7 @@ def current_accounts(log: DataFrame) -> DataFrame:
 
 
 def current_addresses(log: DataFrame) -> DataFrame:
+    """Present addresses: the deciding event's after image per account."""
     rows = current_rows(log, "addresses")
     return rows.select(
         F.col("key_id").alias("account_id"),
@@ -151,6 +154,7 @@ def device_owners(log: DataFrame) -> DataFrame:
 
 
 def current_devices(log: DataFrame) -> DataFrame:
+    """Present devices with their insert-only owning account."""
     rows = current_rows(log, "devices").join(device_owners(log), "key_id", "left")
     return rows.select(
         F.col("key_id").alias("device_id"),
@@ -270,6 +274,7 @@ def latest_devices_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flatten_job(spark: SparkSession, base: str) -> DataFrame:
+    """One record per current account with its address and devices."""
     use_utc(spark)
     return flattened_accounts(changes(spark, base))
 

@@ -38,6 +38,7 @@ SERIES = ["pair_name", "timeframe"]
 
 
 def ticks(spark: SparkSession, base: str) -> DataFrame:
+    """The stored tick table."""
     return read_table(spark, base, "fx_ticks")
 
 
@@ -244,24 +245,29 @@ def prepared_bars_job(spark: SparkSession, base: str, ordered: bool = False) ->
 
 
 def tick_dedup_job(spark: SparkSession, base: str) -> DataFrame:
+    """One tick per pair and time, first write kept."""
     return dedup_ticks(ticks(spark, base))
 
 
 def true_ema_job(spark: SparkSession, base: str) -> DataFrame:
+    """Textbook EMA of bar opens per pair and timeframe."""
     use_utc(spark)
     return true_ema(ticks(spark, base))
 
 
 def true_atr_job(spark: SparkSession, base: str) -> DataFrame:
+    """Average true range per pair and timeframe."""
     use_utc(spark)
     return true_atr(ticks(spark, base))
 
 
 def recent_ticks_job(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most recent ticks."""
     return recent_ticks(ticks(spark, base))
 
 
 def conversion_job(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly ZAR-to-WAK rate, carried forward."""
     use_utc(spark)
     return conversion_rates(ticks(spark, base))
 

@@ -68,6 +68,7 @@ def marketing_lines(split: DataFrame) -> DataFrame:
 
 
 def customers_by_join_date(split: DataFrame) -> DataFrame:
+    """Customers per join date text (``/`` becomes ``-``)."""
     return (
         _records(split, 5)
         .groupBy(F.translate(_field(5), "/", "-").alias("date_joined"))
@@ -108,6 +109,7 @@ def gender_counts(split: DataFrame) -> DataFrame:
 
 
 def gender_share(split: DataFrame) -> DataFrame:
+    """Each gender value's share of the counted lines."""
     return gender_counts(split).select("gender", "share")
 
 
@@ -125,6 +127,7 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profile_line_parse_job(spark: SparkSession, base: str) -> DataFrame:
+    """The customer file's records as five text fields."""
     return parse_lines(_lines(spark, base))
 
 
@@ -136,14 +139,17 @@ def marketing_format_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customers_by_join_date_job(spark: SparkSession, base: str) -> DataFrame:
+    """Customers per join date."""
     return customers_by_join_date(split_lines(_lines(spark, base)))
 
 
 def customers_by_state_job(spark: SparkSession, base: str) -> DataFrame:
+    """Customers per state."""
     return customers_by_state(split_lines(_lines(spark, base)))
 
 
 def gender_share_job(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each gender value."""
     return gender_share(split_lines(_lines(spark, base)))
 
 

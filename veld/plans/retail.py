@@ -72,6 +72,7 @@ INGEST = T.StructField("_ingest_time", T.TimestampNTZType())
 
 
 def with_ingest(schema: T.StructType) -> T.StructType:
+    """The schema with the load-time column appended."""
     return T.StructType(list(schema.fields) + [INGEST])
 
 
@@ -85,6 +86,7 @@ def add_ingest_time(df: DataFrame, at: str | dt.datetime | None = None, name: st
 
 
 def conform_users(df: DataFrame) -> DataFrame:
+    """Users cast to the declared types, join time cut to whole seconds."""
     return df.select(
         F.col("user_id").cast("long"),
         F.col("name").cast("string"),
@@ -96,6 +98,7 @@ def conform_users(df: DataFrame) -> DataFrame:
 
 
 def conform_orders(df: DataFrame) -> DataFrame:
+    """Orders cast to the declared types, purchase time cut to whole seconds."""
     return df.select(
         F.col("order_no").cast("long"),
         F.col("user_id").cast("long"),
@@ -106,6 +109,7 @@ def conform_orders(df: DataFrame) -> DataFrame:
 
 
 def conform_stores(df: DataFrame) -> DataFrame:
+    """Stores with the text id read as an integer."""
     return df.select(
         F.col("store_id").cast("string").try_cast("long").alias("store_id"),
         F.col("name").cast("string"),
@@ -177,6 +181,7 @@ def purchases_per_user(users: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def purchases_by_day_gender(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Joined purchases per purchase date and gender."""
     joined = join_users(distinct_rows(orders), distinct_rows(users))
     return (
         joined.where(F.col("date_purchased").isNotNull() & F.col("gender").isNotNull())
@@ -186,12 +191,14 @@ def purchases_by_day_gender(users: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def purchases_with_stores(orders: DataFrame, stores: DataFrame) -> DataFrame:
+    """Orders with their store's id and province."""
     return orders.select("order_no", "user_id", "date_purchased", "store_id").join(
         store_provinces(stores), "store_id"
     ).select("order_no", "user_id", "date_purchased", "store_id", "province")
 
 
 def loyalty_flags(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Joined purchases with the same-year loyalty flag."""
     joined = join_users(distinct_rows(orders), distinct_rows(users))
     return joined.select("order_no", "user_id", "date_joined", "date_purchased", loyalty().alias("loyalty"))
 
@@ -297,16 +304,19 @@ def purchases_by_day_gender_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purchases_with_users_job(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct orders joined to distinct users."""
     use_utc(spark)
     return join_users(distinct_rows(_purchases(spark, base)), distinct_rows(_shoppers(spark, base)))
 
 
 def purchases_with_stores_job(spark: SparkSession, base: str) -> DataFrame:
+    """Orders (repeats kept) joined to their store."""
     use_utc(spark)
     return purchases_with_stores(_purchases(spark, base), _stores(spark, base))
 
 
 def loyalty_flag_job(spark: SparkSession, base: str) -> DataFrame:
+    """Loyalty flag of every joined purchase."""
     use_utc(spark)
     return loyalty_flags(_shoppers(spark, base), _purchases(spark, base))
 

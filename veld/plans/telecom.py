@@ -33,10 +33,12 @@ INTERVAL_MINUTES = (15, 30, 60)
 
 
 def cdr_data(spark: SparkSession, base: str) -> DataFrame:
+    """The data-usage CDR table."""
     return read_table(spark, base, "cdr_data")
 
 
 def cdr_voice(spark: SparkSession, base: str) -> DataFrame:
+    """The call CDR table."""
     return read_table(spark, base, "cdr_voice")
 
 
@@ -93,6 +95,7 @@ def daily_voice_summary(voice: DataFrame) -> DataFrame:
 
 
 def tower_events(data: DataFrame) -> DataFrame:
+    """Distinct records reduced to subscriber, tower and time; rows without either key dropped."""
     return (
         distinct_rows(data)
         .where(F.col("msisdn").isNotNull() & F.col("tower_id").isNotNull())
@@ -222,10 +225,12 @@ def daily_voice_summary_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def data_cost_rating_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every data record rated per record and exactly."""
     return rate_data(cdr_data(spark, base))
 
 
 def voice_cost_rating_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every call rated per call and exactly."""
     return rate_voice(cdr_voice(spark, base))
 
 
@@ -237,6 +242,7 @@ def tower_session_layer_job(spark: SparkSession, base: str, ordered: bool = Fals
 
 
 def tower_sessions_per_hour_job(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of three or more interactions with one tower inside each clock hour."""
     use_utc(spark)
     return tower_sessions_per_hour(cdr_data(spark, base))
 
@@ -249,10 +255,12 @@ def interval_layer_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def usage_long_shape_job(spark: SparkSession, base: str) -> DataFrame:
+    """Data and call records in one long shape."""
     return usage_events(cdr_data(spark, base), cdr_voice(spark, base))
 
 
 def hourly_usage_cost_job(spark: SparkSession, base: str) -> DataFrame:
+    """Exact ZAR cost per subscriber and clock hour."""
     use_utc(spark)
     return hourly_usage_cost(cdr_data(spark, base), cdr_voice(spark, base))
 

@@ -26,6 +26,7 @@ def word_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def word_tokens_job(spark: SparkSession, base: str) -> DataFrame:
+    """Word tokens of every document with their positions."""
     return word_tokens(read_table(spark, base, "documents", ["doc_id", "text"]))
 
 

@@ -151,6 +151,7 @@ def usage_api_daily_job(spark: SparkSession, base: str, start_date=None, end_dat
 
 def usage_api_summary_job(spark: SparkSession, base: str, msisdn: str | None = None, start_date=None,
                           end_date=None) -> DataFrame:
+    """Whole-range call summary per subscriber (or for one ``msisdn``)."""
     use_utc(spark)
     return call_usage_summary(cdr_voice(spark, base), msisdn, start_date, end_date)
 
@@ -164,17 +165,20 @@ def usage_api_summary_for_subscriber_job(spark: SparkSession, base: str, msisdn:
 
 def usage_api_feed_job(spark: SparkSession, base: str, msisdn: str = DEFAULT_MSISDN,
                        start_time: str = DEFAULT_FEED_START, end_time: str = DEFAULT_FEED_END) -> DataFrame:
+    """Hourly usage feed of one subscriber between two ``yyyyMMddHHmmss`` bounds."""
     use_utc(spark)
     return usage_feed(cdr_data(spark, base), cdr_voice(spark, base), msisdn, start_time, end_time)
 
 
 def usage_api_document_job(spark: SparkSession, base: str) -> DataFrame:
+    """One response document per subscriber: daily rows newest first."""
     use_utc(spark)
     return usage_documents(cdr_voice(spark, base))
 
 
 def usage_filter_job(spark: SparkSession, base: str, msisdn: str = DEFAULT_MSISDN,
                      start_date=DEFAULT_START_DATE, end_date=DEFAULT_END_DATE) -> DataFrame:
+    """One subscriber's calls between two dates, both inclusive."""
     use_utc(spark)
     return filter_usage(cdr_voice(spark, base), msisdn, start_date, end_date)
 

@@ -75,6 +75,7 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession) -> str:
+    """Root folder of the tables the jobs write (``veld.output.dir`` or under the warehouse)."""
     configured = spark.conf.get("veld.output.dir", None)
     return (configured or f"{_warehouse(spark)}/veld").rstrip("/")
 

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 
 def table_uri(base: str, name: str) -> str:
+    """Location of table ``name`` under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Table ``name`` under ``base``, optionally only ``columns``."""
     df = spark.read.parquet(table_uri(base, name))
     return df.select(*columns) if columns else df
 

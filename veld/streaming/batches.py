@@ -68,6 +68,7 @@ def read_batches(spark: SparkSession, target: str, schema: T.StructType | None =
 
 
 def table_exists(spark: SparkSession, target: str) -> bool:
+    """Whether ``target`` exists on its file system."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(target)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -39,6 +39,7 @@ CHANGE_SCHEMA = T.StructType(
 
 
 def apply_batch(batch: DataFrame, batch_id: int, log_target: str) -> None:
+    """Stores one micro-batch's change events, a redelivered lsn once."""
     write_batch(batch.dropDuplicates(["lsn"]), log_target, batch_id)
 
 

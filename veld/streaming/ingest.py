@@ -79,6 +79,7 @@ def read_drops(spark: SparkSession, landing: str, kind: str,
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, target: str, registry: str, stamp_col: str) -> None:
+    """Appends the rows of this micro-batch's new file names and records the names."""
     spark = batch.sparkSession
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     # The batch's files are read once: the landing choice and the rows both use them.

@@ -41,6 +41,7 @@ ID_SHIFT = 40
 
 
 def persist_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Appends one micro-batch of ticks with new ids and the write time."""
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     messages = batch.select(*[f.name for f in TICK_MESSAGE_SCHEMA.fields]).persist()
     try:

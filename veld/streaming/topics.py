@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veld.operators.dedup import distinct_rows
-from veld.session import stream_checkpoint, table_path
+from veld.session import stream_checkpoint, table_path, use_utc
 from veld.sources.tables import read_table
 from veld.streaming.batches import BATCH_COL, MAX_FILES_PER_TRIGGER, read_batches, run_until_drained, stream_table, write_batch
 from veld.streaming.decode import CDR_TOPICS
@@ -38,8 +38,12 @@ TOPIC_BITS, PARTITION_BITS, OFFSET_BITS = 10, 10, 43
 
 def read_topics(spark: SparkSession, topics: tuple[str, ...] | None, base: str | None = None,
                 servers: str | None = None, max_per_trigger: int | None = None) -> DataFrame:
-    """Stream the records of ``topics`` (all topics when None) from the earliest offset."""
+    """Stream the records of ``topics`` (all topics when None) from the earliest offset.
+
+    Broker timestamps become zone-less wall-clock times in UTC, like the landed tables.
+    """
     if servers:
+        use_utc(spark)
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
         reader = reader.option("subscribe", ",".join(topics)) if topics else reader.option("subscribePattern", ".*")
         reader = reader.option("startingOffsets", "earliest")
