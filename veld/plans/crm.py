@@ -14,6 +14,8 @@ holds a key's whole history.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -227,11 +229,15 @@ def running_balance(log: DataFrame, data: DataFrame, voice: DataFrame, ticks: Da
     The running total is a window per account over already-aggregated hourly
     rows, so its size follows the number of hours, not the usage records.
     """
-    small = reduced_log(log)
+    # The reduced change log and the hourly rates are independent eager steps:
+    # submit them together so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        small_f = pool.submit(reduced_log, log)
+        rates_f = pool.submit(conversion_rates, ticks)
+        small, rates = small_f.result(), rates_f.result().select("hour_start", "wak_per_zar")
     flat = flattened_accounts(small, reduce=False)
     owners = phone_owners(current_accounts(small))
     usage = hourly_usage_cost(data, voice).join(owners, "msisdn")
-    rates = conversion_rates(ticks).select("hour_start", "wak_per_zar")
     hourly = usage.groupBy("account_id", "hour_start").agg(F.sum("total_zar").alias("hour_zar")).join(
         rates, "hour_start", "left"
     ).withColumn("hour_wak", F.col("hour_zar") * F.col("wak_per_zar"))
