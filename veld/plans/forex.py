@@ -69,15 +69,15 @@ def ohlc_bars(t: DataFrame, timeframes: dict[str, str] = TIMEFRAMES) -> DataFram
         F.min(point).alias("__first"), F.max(point).alias("__last"),
         F.max("price").alias("high_price"), F.min("price").alias("low_price"),
     )
-    frames = F.explode(F.array(*[F.struct(F.lit(n).alias("tf"), F.lit(w).alias("w")) for n, w in widths]))
-    levels = base.select("*", frames.alias("__tf"))
-    bar_time = F.coalesce(*[F.when(F.col("__tf.tf") == n, time_bucket("bar_time", w)) for n, w in widths])
-    bars = levels.groupBy("pair_name", F.col("__tf.tf").alias("timeframe"), bar_time.alias("bar_time")).agg(
+    frames = F.explode(F.array(*[F.lit(n) for n, _ in widths]))
+    levels = base.select("*", frames.alias("timeframe"))
+    bar_time = F.coalesce(*[F.when(F.col("timeframe") == n, time_bucket("bar_time", w)) for n, w in widths])
+    bars = levels.groupBy("pair_name", "timeframe", bar_time.alias("__bar")).agg(
         F.min("__first").alias("__first"), F.max("__last").alias("__last"),
         F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"),
     )
     return bars.select(
-        "pair_name", "timeframe", "bar_time",
+        "pair_name", "timeframe", F.col("__bar").alias("bar_time"),
         F.col("__first.price").alias("open_price"), "high_price", "low_price",
         F.col("__last.price").alias("close_price"),
     )
