@@ -165,3 +165,30 @@ def test_new_drop_reaches_the_summary_within_a_minute(spark, scratch):
         assert time.time() - landed < 60
     finally:
         query.stop()
+
+
+def test_change_apply_stream_equals_batch_tables(spark, scratch, tables):
+    from veld.plans import crm
+    from veld.streaming import crm_apply
+
+    base = os.path.join(scratch, "crm_tables", os.path.basename(tables))
+    folder = os.path.join(base, "crm_changes.parquet")
+    log = pq.read_table(os.path.join(tables, "crm_changes.parquet"))
+    n = log.num_rows
+    # Parts in shuffled order, plus a slice delivered a second time.
+    order = [2, 0, 3, 1]
+    quarter = n // 4
+    for i, part in enumerate(order):
+        _land(folder, f"part-{i}.parquet", log.slice(part * quarter, quarter if part < 3 else n - 3 * quarter))
+    crm_apply.change_apply_job(spark, base, max_files_per_trigger=1)
+    _land(folder, "part-9.parquet", log.slice(quarter, quarter // 2))
+    summary = crm_apply.change_apply_job(spark, base, max_files_per_trigger=1)
+    whole = spark.read.parquet(os.path.join(tables, "crm_changes.parquet"))
+    assert sorted(tuple(r) for r in summary.collect()) == sorted(
+        tuple(r) for r in crm.current_state_summary(whole).collect())
+    from veld.session import table_path
+
+    root = table_path(spark, base, "stream/crm")
+    for name, batch in (("accounts", crm.current_accounts), ("devices", crm.current_devices)):
+        got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/{name}").collect())
+        assert got == sorted(tuple(r) for r in batch(whole).collect())
