@@ -192,3 +192,23 @@ def test_change_apply_stream_equals_batch_tables(spark, scratch, tables):
     for name, batch in (("accounts", crm.current_accounts), ("devices", crm.current_devices)):
         got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/{name}").collect())
         assert got == sorted(tuple(r) for r in batch(whole).collect())
+
+
+def test_windowed_counts_across_batches_count_late_and_repeated_rows(spark, scratch, tables):
+    import collections
+
+    base = os.path.join(scratch, "window_tables", os.path.basename(tables))
+    folder = os.path.join(base, "cdr_data.parquet")
+    data = pq.read_table(os.path.join(tables, "cdr_data.parquet"))
+    half = data.num_rows // 2
+    _land(folder, "part-0.parquet", data.slice(half))
+    summaries.windowed_counts_job(spark, base)
+    # The earlier half arrives late, and part of it arrives twice.
+    _land(folder, "part-1.parquet", data.slice(0, half))
+    _land(folder, "part-2.parquet", data.slice(0, 10))
+    got = {(r.window_start, r.data_type): r.event_count for r in summaries.windowed_counts_job(spark, base).collect()}
+    expected = collections.Counter()
+    for part in (data, data.slice(0, 10)):
+        for ts, kind in zip(part.column("event_datetime").to_pylist(), part.column("data_type").to_pylist()):
+            expected[(ts.replace(second=0, microsecond=0), kind)] += 1
+    assert got == dict(expected)
