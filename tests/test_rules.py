@@ -261,3 +261,36 @@ def test_share_map_and_latest(spark):
 
     df = spark.createDataFrame([(i, i % 3) for i in range(20)], "id long, g long")
     assert [r.id for r in latest(df, ["g", "id"], 3).collect()] == [17, 14, 11]
+
+
+def test_admission_of_one_expense_with_many_requests(spark):
+    import random
+
+    # Made-up requests: one expense holds them all, spread over several Arrow batches.
+    rng = random.Random(7)
+    n = 25_000
+    amounts = [rng.randint(1, 500) for _ in range(n)]
+    early = [rng.random() < 0.05 for _ in range(n)]
+    own = [rng.random() < 0.05 for _ in range(n)]
+    expenses = spark.createDataFrame(
+        [("e1", CLAIMANT, "x", Decimal("250000.00"), dt.date(2026, 1, 10))],
+        "expense_id string, person string, description string, amount decimal(18,2), date date")
+    requests = spark.createDataFrame(
+        [(f"r{i}", "e1", i + 1, CLAIMANT if own[i] else "bob@example.com", Decimal(amounts[i]),
+          dt.date(2026, 1, 1) if early[i] else dt.date(2026, 2, 1), False) for i in range(n)],
+        "request_id string, expense_id string, seq long, debtor string, amount decimal(18,2), due_date date, "
+        "is_paid boolean")
+    got = {r.request_id: r.reject_reason for r in ledger.request_intake(requests, ledger.accepted(
+        ledger.expense_intake(expenses, "2026-06-30"))).collect()}
+    remaining, expected = 250000, {}
+    for i in range(n):
+        if amounts[i] > remaining:
+            expected[f"r{i}"] = "over_amount"
+        elif early[i]:
+            expected[f"r{i}"] = "due_before_expense"
+        elif own[i]:
+            expected[f"r{i}"] = "self_request"
+        else:
+            expected[f"r{i}"] = None
+            remaining -= amounts[i]
+    assert got == expected
