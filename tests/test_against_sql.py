@@ -45,6 +45,7 @@ CASES = {
     "true_atr": (forex.true_atr_job, forex.TRUE_ATR_SQL),
     "recent_ticks": (forex.recent_ticks_job, forex.LATEST_TEN_TICKS_SQL),
     "conversion": (forex.conversion_job, forex.HOURLY_ZAR_TO_WAK_SQL),
+    "tick_publish": (forex.tick_publish_job, forex.KEYED_TICK_MESSAGES_SQL),
     "crm_accounts": (crm.latest_accounts_job, crm.CURRENT_ACCOUNTS_SQL),
     "crm_addresses": (crm.latest_addresses_job, crm.CURRENT_ADDRESSES_SQL),
     "crm_devices": (crm.latest_devices_job, crm.CURRENT_DEVICES_SQL),

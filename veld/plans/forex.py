@@ -369,3 +369,11 @@ WITH d AS (SELECT * FROM fx_ticks QUALIFY row_number() OVER (PARTITION BY pair_n
            FROM s LEFT JOIN h ON s.hour_start = h.hour_start)
 SELECT hour_start, mrvzar_avg, wakmrv_avg, 1.0 / (wakmrv_avg * mrvzar_avg) AS wak_per_zar FROM f
 """
+
+KEYED_TICK_MESSAGES_SQL = r"""
+SELECT to_json(pair_name || '-' || strftime(timestamp, '%Y-%m-%d %H:%M'))::VARCHAR AS key,
+       '{"timestamp":"' || strftime(timestamp, '%Y-%m-%d %H:%M:%S.%f') || '","pair_name":' || to_json(pair_name)
+         || ',"bid_price":' || printf('%.4f', bid_price) || ',"ask_price":' || printf('%.4f', ask_price)
+         || ',"spread":' || printf('%.4f', spread) || '}' AS value
+FROM fx_ticks
+"""
