@@ -294,3 +294,39 @@ def test_admission_of_one_expense_with_many_requests(spark):
             expected[f"r{i}"] = None
             remaining -= amounts[i]
     assert got == expected
+
+
+def test_sessions_of_a_hot_subscriber_match_a_plain_scan(spark):
+    import random
+
+    # Made-up events: one busy subscriber over many hours, gaps near the limit,
+    # tied times and repeated rows; plus a quiet subscriber.
+    rng = random.Random(11)
+    events, t = [], dt.datetime(2026, 3, 1)
+    for _ in range(4000):
+        t += dt.timedelta(seconds=rng.choice([0, 30, 300, 599, 600, 601, 900, 3600]))
+        events.append(("hot", rng.choice([1, 1, 1, 2, 3]), t))
+        if rng.random() < 0.05:
+            events.append(events[-1])
+    events += [("quiet", 9, T0), ("quiet", 9, ts(5)), ("quiet", 9, ts(9))]
+    df = spark.createDataFrame(
+        [(m, tower, 1, 1, "video", None, None, when, "f.csv") for m, tower, when in events],
+        "msisdn string, tower_id int, up_bytes long, down_bytes long, data_type string, ip_address string, "
+        "website_url string, event_datetime timestamp_ntz, file_name string",
+    )
+    got = sorted((r.msisdn, r.tower_id, r.session_start, r.session_end, r.interaction_count)
+                 for r in tower_sessions(df).collect())
+    expected = []
+    for key in ("hot", "quiet"):
+        rows = sorted({(when, tower) for m, tower, when in events if m == key})
+        current = None
+        for when, tower in rows:
+            if current and current[1] == tower and when - current[3] <= dt.timedelta(minutes=10):
+                current[3], current[4] = when, current[4] + 1
+            else:
+                if current and current[4] >= 3:
+                    expected.append(tuple(current))
+                current = [key, tower, when, when, 1]
+        if current and current[4] >= 3:
+            expected.append(tuple(current))
+    assert got == sorted(expected)
