@@ -212,3 +212,15 @@ def test_windowed_counts_across_batches_count_late_and_repeated_rows(spark, scra
         for ts, kind in zip(part.column("event_datetime").to_pylist(), part.column("data_type").to_pylist()):
             expected[(ts.replace(second=0, microsecond=0), kind)] += 1
     assert got == dict(expected)
+
+
+def test_archive_id_out_of_range_fails_loudly(spark, scratch):
+    base = os.path.join(scratch, "archive_range")
+    rows = _messages([("cdr_data", 1 << 43, b"x")])
+    _land(os.path.join(base, "cdr_messages.parquet"), "part-0.parquet", rows)
+    try:
+        topics.archive_job(spark, base)
+    except Exception as exc:
+        assert "out of range" in str(exc)
+    else:
+        raise AssertionError("an offset beyond the id layout must not be archived silently")
