@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veld.operators.dedup import last_per_key
-from veld.plans.forex import conversion_rates
+from veld.plans.forex import HOURLY_ZAR_TO_WAK_SQL, conversion_rates
 from veld.plans.forex import ticks as fx_ticks
-from veld.plans.telecom import cdr_data, cdr_voice, hourly_usage_cost
+from veld.plans.telecom import HOURLY_ZAR_COST_SQL, cdr_data, cdr_voice, hourly_usage_cost
 from veld.session import table_path, use_utc, work_dir
 from veld.sources import sinks
 from veld.sources.tables import read_table
@@ -348,9 +348,6 @@ FLATTENED_ACCOUNTS_SQL = _CURRENT_CTES + "SELECT * FROM flat"
 
 
 def _running_balance_sql() -> str:
-    from veld.plans.forex import HOURLY_ZAR_TO_WAK_SQL
-    from veld.plans.telecom import HOURLY_ZAR_COST_SQL
-
     return _CURRENT_CTES + f""",
 usage AS ({HOURLY_ZAR_COST_SQL}),
 rates AS ({HOURLY_ZAR_TO_WAK_SQL}),
