@@ -330,3 +330,13 @@ def test_sessions_of_a_hot_subscriber_match_a_plain_scan(spark):
         if current and current[4] >= 3:
             expected.append(tuple(current))
     assert got == sorted(expected)
+
+
+def test_served_ordering(spark, tables):
+    daily = [(r.msisdn, r.date) for r in usage_api.usage_api_daily_job(spark, tables, ordered=True).collect()]
+    assert daily == sorted(daily, key=lambda x: (x[0], -x[1].toordinal()))
+    listing = [r.days_left for r in ledger.request_listing_job(spark, tables, ordered=True).collect()]
+    assert listing == sorted(listing)
+    bars = [(r.pair_name, r.timeframe, r.bar_time) for r in
+            forex.prepared_bars_job(spark, tables, ordered=True).select("pair_name", "timeframe", "bar_time").collect()]
+    assert bars == sorted(bars)
