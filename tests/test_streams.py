@@ -224,3 +224,14 @@ def test_archive_id_out_of_range_fails_loudly(spark, scratch):
         assert "out of range" in str(exc)
     else:
         raise AssertionError("an offset beyond the id layout must not be archived silently")
+
+
+def test_decode_reads_python_none_as_null(spark):
+    # Made-up dict text with a Python None in an optional field.
+    text = ("{'msisdn': '27001', 'tower_id': None, 'call_type': 'voice', 'dest_nr': '0', "
+            "'call_duration_sec': '60', 'start_time': '2026-03-02 10:00:00'}")
+    raw = spark.createDataFrame(_messages([("cdr_voice", 7, text.encode())]).to_pandas())
+    good, bad = decode_messages(raw)
+    rows = good.collect()
+    assert bad.count() == 0 and len(rows) == 1
+    assert (rows[0].tower_id, rows[0].call_duration_sec) == (None, 60)
