@@ -1,0 +1 @@
+"""Generic DataFrame operators: de-duplication, schema gate, sessions, ordered chunks, row mappers."""
