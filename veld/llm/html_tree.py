@@ -11,6 +11,8 @@ MAX_DEPTH = 200  # deeper elements count as part of the element at this depth
 #: Elements that never hold main text.
 LEFT_OUT = frozenset("head nav footer aside form script style noscript template iframe object svg math canvas audio video "
                      "button select option datalist textarea dialog menu".split())
+#: Elements that a reader of the page does not see.
+UNSEEN = frozenset("head script style noscript template iframe object svg math canvas datalist".split())
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title noscript iframe template".split())
 #: Elements without content.
@@ -47,12 +49,12 @@ def _furniture(attributes: str, in_article: bool, tag: str) -> bool:
     return bool(words & FURNITURE) or bool(_HIDDEN.search(attributes))
 
 
-def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
+def parse(page: str, whole: bool = False) -> tuple[list[Node], list[tuple[int, str]]]:
     """``(nodes, blocks)`` of a page: the tree from node 0 on, and ``(node, text)`` in page order.
 
     Page furniture is left out.  Where the page has an ``article`` or ``main``
-    element, only blocks inside one are returned.  Unclosed and stray tags are
-    accepted.
+    element, only blocks inside one are returned.  ``whole`` returns all that a
+    reader sees instead.  Unclosed and stray tags are accepted.
     """
     nodes = [Node("", False)]
     blocks: list[tuple[int, str]] = []
@@ -94,7 +96,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         _, parent, out = stack[-1]
         main = nodes[parent].main or name in ("article", "main")
-        out = out or name in LEFT_OUT or _furniture(tag[3], main, name)
+        out = out or (name in UNSEEN if whole else name in LEFT_OUT or _furniture(tag[3], main, name))
         if name in BLOCK and not out and len(stack) < MAX_DEPTH:
             nodes.append(Node(name, main))
             nodes[parent].children.append(len(nodes) - 1)
@@ -105,7 +107,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         elif len(stack) < 4 * MAX_DEPTH:
             stack.append((name, parent, out))
     close_block()
-    if any(node.main for node in nodes):
+    if not whole and any(node.main for node in nodes):
         blocks = [(node, text) for node, text in blocks if nodes[node].main]
     return nodes, blocks
 

@@ -87,7 +87,7 @@ def _lists(classes: DataFrame, similarity: float) -> DataFrame:
 def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
     """Distinct class pairs ``(a, b)`` whose sketches meet in a list and whose set sizes allow the similarity."""
     lists = _lists(classes, similarity)
-    seat = F.when(F.col("size") <= LIST_PAIRS, F.col("class")).otherwise(F.pmod(F.xxhash64("class", "value"), F.lit(HUBS)))
+    seat = F.when(F.col("size") <= LIST_PAIRS, F.col("class")).otherwise(F.pmod("class", F.lit(HUBS)))
     hubs = lists.groupBy("value", seat.alias("seat")).agg(F.min(F.struct("class", "n")).alias("hub"))
     near = (F.least("n", "hub.n") >= F.greatest("n", "hub.n") * similarity) & (F.col("class") != F.col("hub.class"))
     once = (F.col("size") > LIST_PAIRS) | (F.col("class") > F.col("hub.class"))
