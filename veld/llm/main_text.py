@@ -70,9 +70,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/?#]+://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    # The shortest page has the template and the least content, so it is quick to align with.
+    # A short page has the template and little content, so it is quick to align with;
+    # the shortest quarter may be error pages.
+    filled = pages.where("length(html) > 0")
+    usual = filled.groupBy("host").agg(F.percentile_approx(F.length("html"), 0.25).alias("usual"))
     shortest = F.min(F.struct(F.length("html"), "html"))["html"]
-    references = pages.where("length(html) > 0").groupBy("host").agg(shortest.alias("reference"))
+    references = (filled.join(usual, "host").where("length(html) >= usual")
+                  .groupBy("host").agg(shortest.alias("reference")))
     schema = StructType([*(pages.schema[c] for c in ("page_id", "url", "host")), StructField("blocks", ArrayType(_BLOCK))])
     parsed = stage(pages.join(references, "host", "left").mapInArrow(_blocks, schema), "page-blocks")
     # Copies of a page say nothing about its template, so each different page counts once.
