@@ -15,6 +15,7 @@ and rounded half away from zero, so no floating error reaches the output.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +30,6 @@ from veld.sources.tables import read_table
 TIMEFRAMES = {"M1": "1 minute", "M30": "30 minutes", "H1": "1 hour"}
 # Bars per trailing frame of the project's indicators.
 INDICATOR_PERIODS = (8, 21)
-# Bars kept for the exponential average: the weight of older bars is below 1e-12.
-EMA_FRAME = {8: 120, 21: 300}
 # Series rows per chunk when running trailing frames.
 CHUNK_ROWS = 20_000
 MICRO = 1_000_000
@@ -128,14 +127,37 @@ def prepared_bars(t: DataFrame, periods: tuple[int, ...] = INDICATOR_PERIODS) ->
     )
 
 
-def _ema_per_chunk(periods: tuple[int, ...]):
-    """The recursion over one chunk, seeded by the chunk's first (halo) bar."""
+def _weights(periods: tuple[int, ...]) -> dict[int, float]:
+    """What each bar leaves of the average before it, by period."""
+    return {n: 1 - 2.0 / (n + 1) for n in periods}
+
+
+def _ema_from_zero(periods: tuple[int, ...]):
+    """The recursion over one chunk as if the average before it were zero."""
 
     def run(pdf):
         pdf = pdf.sort_values("__ord")
+        start = pd.Series([0.0])
         for n in periods:
-            pdf[f"ema{n}"] = pdf["open_price"].ewm(alpha=2.0 / (n + 1), adjust=False).mean()
-        return pdf[pdf["__home"]][["pair_name", "timeframe", "bar_time", "open_price"] + [f"ema{n}" for n in periods]]
+            values = pd.concat([start, pdf["open_price"]]).ewm(alpha=2.0 / (n + 1), adjust=False).mean()
+            pdf[f"ema{n}"] = values.to_numpy()[1:]
+        return pdf
+
+    return run
+
+
+def _carried(periods: tuple[int, ...]):
+    """The average at the start of each chunk of a series, from the chunks' sizes and last values."""
+
+    def run(pdf):
+        pdf = pdf.sort_values("__chunk")
+        for n, kept in _weights(periods).items():
+            carry, before = pdf["first_open"].iloc[0], []
+            for size, last in zip(pdf["size"], pdf[f"ema{n}"]):
+                before.append(carry)
+                carry = last + kept**size * carry
+            pdf[f"carry{n}"] = before
+        return pdf[[*SERIES, "__chunk", *[f"carry{n}" for n in periods]]]
 
     return run
 
@@ -143,19 +165,27 @@ def _ema_per_chunk(periods: tuple[int, ...]):
 def true_ema(t: DataFrame, periods: tuple[int, ...] = INDICATOR_PERIODS) -> DataFrame:
     """Textbook EMA of bar opens: EMA_1 = open_1, EMA_t = a*open_t + (1-a)*EMA_(t-1), a = 2/(n+1).
 
-    The recursion runs per halo chunk of each series (a vectorised pass in the
-    chunk's task); each chunk restarts it ``EMA_FRAME`` bars before its first
-    own bar, where the weight left on the restart value is below 1e-12.  The
-    first chunk starts at the series' first bar, so the seed is exact.
+    The recursion is linear, so each chunk of a series runs on its own from
+    zero.  The chunks' last values, one row each, are then folded in order, and
+    what a chunk starts from is added with the weight that its bars leave of it.
     """
     bars = ohlc_bars(t).withColumn("open_price", F.col("open_price").cast("double"))
-    chunks = _chunked(bars, max(EMA_FRAME[n] for n in periods) - 1)
-    schema = (
-        "pair_name string, timeframe string, bar_time timestamp_ntz, open_price double, "
-        + ", ".join(f"ema{n} double" for n in periods)
-    )
-    cols = chunks.select("pair_name", "timeframe", "bar_time", "open_price", "__ord", "__chunk", "__home")
-    return cols.groupBy(*SERIES, "__chunk").applyInPandas(_ema_per_chunk(periods), schema)
+    chunks = _chunked(bars, 0).select(*SERIES, "bar_time", "open_price", "__ord", "__chunk")
+    emas = ", ".join(f"ema{n} double" for n in periods)
+    local = chunks.groupBy(*SERIES, "__chunk").applyInPandas(
+        _ema_from_zero(periods),
+        f"pair_name string, timeframe string, bar_time timestamp_ntz, open_price double, __ord long, __chunk long, {emas}",
+    ).checkpoint()
+    ends = local.groupBy(*SERIES, "__chunk").agg(
+        F.count(F.lit(1)).alias("size"), F.min_by("open_price", "__ord").alias("first_open"),
+        *[F.max_by(f"ema{n}", "__ord").alias(f"ema{n}") for n in periods])
+    carried = ends.groupBy(*SERIES).applyInPandas(
+        _carried(periods), "pair_name string, timeframe string, __chunk long, " + ", ".join(f"carry{n} double" for n in periods))
+    place = F.col("__ord") - F.col("__chunk") * CHUNK_ROWS
+    return local.join(carried, [*SERIES, "__chunk"]).select(
+        *SERIES, "bar_time", "open_price",
+        *[(F.col(f"ema{n}") + F.pow(F.lit(kept), place) * F.col(f"carry{n}")).alias(f"ema{n}")
+          for n, kept in _weights(periods).items()])
 
 
 def true_atr(t: DataFrame, periods: tuple[int, ...] = INDICATOR_PERIODS) -> DataFrame:

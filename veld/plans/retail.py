@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,37 +85,42 @@ def add_ingest_time(df: DataFrame, at: str | dt.datetime | None = None, name: st
     return df.withColumn(name, stamp)
 
 
+def _conform(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """The given columns, as far as ``df`` has them; the schema gate reports those it lacks."""
+    return df.select(*[column.alias(name) for name, column in columns.items() if name in df.columns])
+
+
 def conform_users(df: DataFrame) -> DataFrame:
     """Users cast to the declared types, join time cut to whole seconds."""
-    return df.select(
-        F.col("user_id").cast("long"),
-        F.col("name").cast("string"),
-        F.col("gender").cast("string"),
-        F.col("age").cast("long"),
-        F.col("address").cast("string"),
-        whole_seconds(F.col("date_joined").cast("timestamp_ntz")).alias("date_joined"),
-    )
+    return _conform(df, {
+        "user_id": F.col("user_id").cast("long"),
+        "name": F.col("name").cast("string"),
+        "gender": F.col("gender").cast("string"),
+        "age": F.col("age").cast("long"),
+        "address": F.col("address").cast("string"),
+        "date_joined": whole_seconds(F.col("date_joined").cast("timestamp_ntz")),
+    })
 
 
 def conform_orders(df: DataFrame) -> DataFrame:
     """Orders cast to the declared types, purchase time cut to whole seconds."""
-    return df.select(
-        F.col("order_no").cast("long"),
-        F.col("user_id").cast("long"),
-        F.col("product_list").cast("string"),
-        whole_seconds(F.col("date_purchased").cast("timestamp_ntz")).alias("date_purchased"),
-        F.col("store_id").cast("long"),
-    )
+    return _conform(df, {
+        "order_no": F.col("order_no").cast("long"),
+        "user_id": F.col("user_id").cast("long"),
+        "product_list": F.col("product_list").cast("string"),
+        "date_purchased": whole_seconds(F.col("date_purchased").cast("timestamp_ntz")),
+        "store_id": F.col("store_id").cast("long"),
+    })
 
 
 def conform_stores(df: DataFrame) -> DataFrame:
     """Stores with the text id read as an integer."""
-    return df.select(
-        F.col("store_id").cast("string").try_cast("long").alias("store_id"),
-        F.col("name").cast("string"),
-        F.col("address").cast("string"),
-        F.col("hours").cast("string"),
-    )
+    return _conform(df, {
+        "store_id": F.col("store_id").cast("string").try_cast("long"),
+        "name": F.col("name").cast("string"),
+        "address": F.col("address").cast("string"),
+        "hours": F.col("hours").cast("string"),
+    })
 
 
 def load_snapshot(spark: SparkSession, df: DataFrame, expected: T.StructType, target: str,
@@ -172,12 +177,9 @@ def sales_aggregated(users: DataFrame, orders: DataFrame, stores: DataFrame) ->
 def purchases_per_user(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct purchases per user that exists; users without purchases are absent."""
     known = users.select("user_id").where(F.col("user_id").isNotNull())
-    return (
-        distinct_rows(orders)
-        .join(known, "user_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("purchase_count"))
-    )
+    # Counted before the join, so a user with very many orders is one row there.
+    counts = distinct_rows(orders).groupBy("user_id").agg(F.count(F.lit(1)).alias("purchase_count"))
+    return counts.join(known, "user_id", "left_semi")
 
 
 def purchases_by_day_gender(users: DataFrame, orders: DataFrame) -> DataFrame:

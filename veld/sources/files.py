@@ -20,7 +20,8 @@ def read_csv(spark: SparkSession, uri: str, schema: T.StructType | str, sep: str
     """Header CSV with a declared schema.
 
     Whole lines starting with ``comment`` are skipped; a comment character
-    inside a field is data.  Malformed rows raise instead of turning into nulls,
+    inside a field is data.  Quotes inside a quoted field are doubled.  A header
+    whose names or order differ from the schema raises.  Malformed rows raise instead of turning into nulls,
     and a missing path raises, so unreadable input is never an empty result.
     """
     reader = (
@@ -28,6 +29,8 @@ def read_csv(spark: SparkSession, uri: str, schema: T.StructType | str, sep: str
         .option("header", header)
         .option("sep", sep)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
+        .option("enforceSchema", False)
         .option("timestampNTZFormat", TIMESTAMP_TEXT)
         .option("timestampFormat", TIMESTAMP_TEXT)
     )

@@ -19,6 +19,9 @@ def write_csv(df: DataFrame, uri: str, sep: str = ",") -> None:
         df.write.mode("overwrite")
         .option("header", True)
         .option("sep", sep)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_TEXT)
         .option("timestampFormat", TIMESTAMP_TEXT)
         .csv(uri)
@@ -43,6 +46,8 @@ def write_lines(df: DataFrame, uri: str, column: str = "value", header: str | No
         .option("quote", "")
         .option("escape", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(uri)
     )
 

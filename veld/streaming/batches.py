@@ -15,12 +15,13 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COL = "_batch"
+FOLD_COL = "_upto"
 
 
 MAX_FILES_PER_TRIGGER = 1000
@@ -67,6 +68,83 @@ def read_batches(spark: SparkSession, target: str, schema: T.StructType | None =
     return df
 
 
+def fold_batches(spark: SparkSession, target: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame],
+                 upto: int) -> None:
+    """Consolidate the rows of all batches up to ``upto`` into one table, for ``read_folded``.
+
+    ``merge`` combines rows without changing what they add up to.  The batches
+    stay as they are, so an interrupted or repeated fold changes nothing.
+    """
+    folded = merge(read_folded(spark, target, schema, before=upto + 1))
+    (
+        folded.withColumn(FOLD_COL, F.lit(upto).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(FOLD_COL)
+        .parquet(f"{target}/_folded")
+    )
+
+
+def read_folded(spark: SparkSession, target: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest consolidated table with the batches after it (optionally only up to ``before``)."""
+    names, folds, last = [f.name for f in schema.fields], f"{target}/_folded", None
+    if table_exists(spark, folds):
+        full = T.StructType([*schema.fields, T.StructField(FOLD_COL, T.LongType())])
+        folded = spark.read.schema(full).parquet(folds)
+        usable = folded if before is None else folded.where(F.col(FOLD_COL) < before)
+        last = usable.agg(F.max(FOLD_COL)).first()[0]
+    batches = read_batches(spark, target, schema, before)
+    if last is None:
+        return batches.select(*names)
+    later = batches.where(F.col(BATCH_COL) > last)
+    return folded.where(F.col(FOLD_COL) == last).select(*names).unionByName(later.select(*names))
+
+
+# ------------------------------------------------------- records seen before
+
+RUN_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("first", T.LongType()),
+        T.StructField("last", T.LongType()),
+    ]
+)
+
+
+def merge_runs(runs: DataFrame) -> DataFrame:
+    """Runs of offsets with those joined that overlap or follow each other."""
+    own = Window.partitionBy("topic", "partition").orderBy("first", "last")
+    reached = F.max("last").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("first") <= reached + 1, 0).otherwise(1)
+    grouped = runs.withColumn("opens", opens).withColumn("run", F.sum("opens").over(own))
+    return grouped.groupBy("topic", "partition", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+
+
+def new_records(batch: DataFrame, batch_id: int, target: str) -> DataFrame:
+    """The records of a micro-batch that no earlier batch of ``target`` had, each once.
+
+    A record is a (topic, partition, offset).  Offsets are kept as runs in the
+    target's ``_offsets`` folder; call ``remember_records`` to add the batch's.
+    """
+    seen = read_folded(batch.sparkSession, f"{target}/_offsets", RUN_SCHEMA, before=batch_id).alias("seen")
+    once = batch.dropDuplicates(["topic", "partition", "offset"])
+    known = ((F.col("seen.topic") == once["topic"]) & (F.col("seen.partition") == once["partition"])
+             & once["offset"].between(F.col("seen.first"), F.col("seen.last")))
+    return once.join(seen, known, "left_anti")
+
+
+def remember_records(records: DataFrame, batch_id: int, target: str) -> None:
+    """Store the offsets of a batch's records for ``new_records``."""
+    runs = merge_runs(records.select("topic", "partition", F.col("offset").alias("first"), F.col("offset").alias("last")))
+    write_batch(runs, f"{target}/_offsets", batch_id)
+
+
+def fold_records(spark: SparkSession, target: str, upto: int) -> None:
+    """Consolidate the remembered offsets up to a batch."""
+    fold_batches(spark, f"{target}/_offsets", RUN_SCHEMA, merge_runs, upto)
+
+
 def table_exists(spark: SparkSession, target: str) -> bool:
     """Whether ``target`` exists on its file system."""
     jvm = spark.sparkContext._jvm

@@ -1,9 +1,9 @@
 """Persisting the tick stream to the raw forex table.
 
 Each micro-batch appends its ticks with a new ``id`` and the write time.  The
-id is ``batch_id * 2**40 + position in the batch``: unique across the table,
-and the same if a batch is retried, because the batch's rows are written to its
-own partition with overwrite.  A tick stored twice upstream is two messages
+id is the number of rows stored by earlier batches plus the position in the
+batch: unique across the table, and the same if a batch is retried, because the
+batch's rows are written to its own partition with overwrite.  A tick stored twice upstream is two messages
 and stays two rows.
 """
 
@@ -37,7 +37,7 @@ TICK_MESSAGE_SCHEMA = T.StructType(
     ]
 )
 RAW_TICK_COLUMNS = ["id", "timestamp", "pair_name", "bid_price", "ask_price", "spread", "ingested_at"]
-ID_SHIFT = 40
+NEXT_ID_SCHEMA = T.StructType([T.StructField("next_id", T.LongType())])
 
 
 def persist_batch(batch: DataFrame, batch_id: int, target: str) -> None:
@@ -45,13 +45,17 @@ def persist_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     messages = batch.select(*[f.name for f in TICK_MESSAGE_SCHEMA.fields]).persist()
     try:
+        spark, ids = batch.sparkSession, f"{target}/_ids"
+        before = read_batches(spark, ids, NEXT_ID_SCHEMA, before=batch_id)
+        first = before.agg(F.coalesce(F.max("next_id"), F.lit(0))).first()[0]
         numbered = dense_index(messages)
         out = numbered.select(
-            (F.lit(batch_id).cast("long") * (1 << ID_SHIFT) + F.col("__idx")).alias("id"),
+            (F.lit(first).cast("long") + F.col("__idx")).alias("id"),
             *[f.name for f in TICK_MESSAGE_SCHEMA.fields],
             ntz_literal(at).alias("ingested_at"),
         )
         write_batch(out, target, batch_id)
+        write_batch(spark.createDataFrame([(first + messages.count(),)], NEXT_ID_SCHEMA), ids, batch_id)
     finally:
         messages.unpersist()
 

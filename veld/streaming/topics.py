@@ -8,12 +8,12 @@ offline; the DataFrame logic is the same either way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veld.operators.dedup import distinct_rows
-from veld.session import stream_checkpoint, table_path, use_utc
+from veld.session import stream_checkpoint, table_path, use_utc, work_dir
 from veld.sources.tables import read_table
 from veld.streaming.batches import BATCH_COL, MAX_FILES_PER_TRIGGER, read_batches, run_until_drained, stream_table, write_batch
 from veld.streaming.decode import CDR_TOPICS
@@ -32,8 +32,8 @@ MESSAGES_TABLE = "cdr_messages"
 
 # Records per micro-batch from Kafka when the caller sets no bound.
 MAX_OFFSETS_PER_TRIGGER = 5_000_000
-# Archive ids pack (topic number, partition, offset) into one bigint.
-TOPIC_BITS, PARTITION_BITS, OFFSET_BITS = 10, 10, 43
+# Archive ids are bigints of a slot for the (topic, partition) and the offset there.
+SLOT_BITS, OFFSET_BITS = 23, 40
 
 
 def read_topics(spark: SparkSession, topics: tuple[str, ...] | None, base: str | None = None,
@@ -65,41 +65,42 @@ def subscribe_job(spark: SparkSession, base: str, servers: str | None = None) ->
 
 # ------------------------------------------------------------------ archive
 
-REGISTRY_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("topic_no", T.LongType())])
+REGISTRY_SCHEMA = T.StructType(
+    [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()), T.StructField("slot", T.LongType())]
+)
 ARCHIVE_COLUMNS = ["archive_id", "topic", "partition", "offset", "value", "timestamp", "ingested_at"]
 
 
-def _in_range(c, bits: int, what: str):
-    limit = 1 << bits
-    return F.when((c >= 0) & (c < limit), c).otherwise(
-        F.raise_error(F.concat(F.lit(f"{what} out of range for the archive id: "), c.cast("string")))
-    )
+def _slots(records: DataFrame, known: DataFrame) -> DataFrame:
+    """A slot for each (topic, partition) of ``records`` that ``known`` lacks.
+
+    The slot is a hash of the name, so it does not depend on what arrived first;
+    only where two names share a slot, the later one tries its next hash.
+    """
+    key = ["topic", "partition"]
+    work_dir(records.sparkSession)
+    waiting, given, attempt = records.select(*key).distinct().join(known, key, "left_anti").checkpoint(), known.limit(0), 0
+    while not waiting.isEmpty():
+        tried = waiting.withColumn("slot", F.pmod(F.xxhash64(*key, F.lit(attempt)), F.lit(1 << SLOT_BITS)))
+        free = tried.join(known.unionByName(given).select("slot"), "slot", "left_anti")
+        given = given.unionByName(free.groupBy("slot").agg(F.min(F.struct(*key)).alias("k")).select("k.*", "slot")).checkpoint()
+        waiting, attempt = waiting.join(given, key, "left_anti").checkpoint(), attempt + 1
+    return given
 
 
 def archive_batch(batch: DataFrame, batch_id: int, target: str, registry: str) -> None:
-    """Archive one micro-batch; new topics get the next numbers in a small registry.
+    """Archive one micro-batch; ids are the slot of the topic's partition followed by the offset.
 
-    Numbers assigned by a batch are stored under that batch, so a retried
-    batch assigns the same numbers and ids never change.
+    New slots are stored under the batch that gave them, so a retried batch
+    gives the same ones and ids never change.
     """
-    spark = batch.sparkSession
-    known = read_batches(spark, registry, REGISTRY_SCHEMA, before=batch_id).drop(BATCH_COL)
-    # One scalar from the topic registry (one row per topic ever seen).
-    next_no = known.agg(F.coalesce(F.max("topic_no") + 1, F.lit(0))).first()[0]
-    fresh = batch.select("topic").distinct().join(known, "topic", "left_anti")
-    # The window orders only this batch's new topic names.
-    numbered = fresh.select(
-        "topic", (F.lit(next_no) + F.row_number().over(Window.orderBy("topic")) - 1).cast("long").alias("topic_no")
-    )
-    write_batch(numbered, registry, batch_id)
-    topics = read_batches(spark, registry, REGISTRY_SCHEMA, before=batch_id + 1).drop(BATCH_COL)
-    archive_id = (
-        F.shiftleft(_in_range(F.col("topic_no"), TOPIC_BITS, "topic number"), PARTITION_BITS + OFFSET_BITS)
-        + F.shiftleft(_in_range(F.col("partition").cast("long"), PARTITION_BITS, "partition"), OFFSET_BITS)
-        + _in_range(F.col("offset"), OFFSET_BITS, "offset")
-    )
-    out = batch.join(F.broadcast(topics), "topic").select(
-        archive_id.alias("archive_id"), "topic", "partition", "offset", "value", "timestamp",
+    known = read_batches(batch.sparkSession, registry, REGISTRY_SCHEMA, before=batch_id).drop(BATCH_COL)
+    write_batch(_slots(batch, known), registry, batch_id)
+    slots = read_batches(batch.sparkSession, registry, REGISTRY_SCHEMA, before=batch_id + 1).drop(BATCH_COL)
+    offset = F.when(F.col("offset").between(0, (1 << OFFSET_BITS) - 1), F.col("offset")).otherwise(
+        F.raise_error(F.concat(F.lit("offset out of range for the archive id: "), F.col("offset").cast("string"))))
+    out = batch.join(slots, ["topic", "partition"]).select(
+        (F.shiftleft("slot", OFFSET_BITS) + offset).alias("archive_id"), "topic", "partition", "offset", "value", "timestamp",
         F.localtimestamp().alias("ingested_at"),
     )
     write_batch(out, target, batch_id)
