@@ -6,11 +6,12 @@ import pytest
 
 from tests.support import assert_same, duck, rows_of_spark
 from veld.plans import crm, forex, ledger, profiles, retail, telecom, text, usage_api
-from veld.streaming import crm_apply, decode, summaries, topics
+from veld.streaming import crm_apply, decode, summaries, ticks, topics
 
 CASES = {
     "sales_aggregated": (retail.sales_aggregated_job, retail.SALES_PER_DAY_PROVINCE_STORE_GENDER_LOYALTY_SQL),
     "purchases_per_user": (retail.purchases_per_user_job, retail.PURCHASES_PER_USER_SQL),
+    "cohort_retention": (retail.cohort_retention_job, retail.COHORT_RETENTION_SQL),
     "purchases_by_day_gender": (retail.purchases_by_day_gender_job, retail.PURCHASES_PER_DAY_GENDER_SQL),
     "purchases_with_users": (retail.purchases_with_users_job, retail.ORDERS_WITH_USERS_SQL),
     "purchases_with_stores": (retail.purchases_with_stores_job, retail.ORDERS_WITH_STORE_PROVINCE_SQL),
@@ -39,6 +40,10 @@ CASES = {
     "api_feed": (usage_api.usage_api_feed_job, usage_api.HOURLY_FEED_ONE_SUBSCRIBER_SQL),
     "api_one_subscriber": (usage_api.usage_api_summary_for_subscriber_job, usage_api.ONE_SUBSCRIBER_CALL_SUMMARY_SQL),
     "api_document": (usage_api.usage_api_document_job, usage_api.DAILY_USAGE_DOCUMENT_SQL),
+    "api_feed_document": (usage_api.feed_documents_job, usage_api.USAGE_FEED_DOCUMENT_SQL),
+    "live_daily_usage": (summaries.live_daily_usage_job, summaries.LIVE_DAILY_USAGE_SQL),
+    "tower_load": (telecom.tower_load_job, telecom.TOWER_LOAD_SQL),
+    "topic_ticks": (lambda spark, base: ticks.tick_topic_ingest_job(spark, base).drop("id", "ingested_at"), ticks.TOPIC_TICKS_SQL),
     "api_filter": (usage_api.usage_filter_job, usage_api.CALLS_OF_ONE_SUBSCRIBER_IN_DATES_SQL),
     "tick_dedup": (forex.tick_dedup_job, forex.FIRST_WRITE_PER_TICK_SQL),
     "true_ema": (forex.true_ema_job, forex.TRUE_EMA_SQL),

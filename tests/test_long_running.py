@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from veld.plans import forex
-from veld.streaming import summaries, ticks, topics
+from veld.streaming import ingest, summaries, ticks, topics
 from veld.streaming.batches import fold_batches, read_batches, read_folded
 from veld.streaming.decode import classify
 
@@ -94,3 +94,17 @@ def test_exponential_average_of_any_period_across_chunks(spark, monkeypatch, per
         value += 2 / (period + 1) * (row[3] - value)
         expected.append(value)
     assert [r[f"ema{period}"] for r in got] == pytest.approx(expected)
+
+
+def test_malformed_drop_lines_are_set_aside(spark, scratch):
+    # Lines made up for the test.
+    landing = scratch / "drops"
+    landing.mkdir()
+    (landing / "cdr_voice_20260301_000000_001.csv").write_text(
+        "msisdn,tower_id,call_type,dest_nr,call_duration_sec,start_time\n"
+        '271,5,"voice, ""hd""",27,60,2026-03-01 00:00:00\n272,n/a,voice,27,60,2026-03-01 00:00:00\n273,5,voice,27,60,bad\n')
+    target = f"{scratch}/calls"
+    rows = ingest.ingest_drops(spark, str(landing), "cdr_voice", target, f"{target}/_checkpoint").collect()
+    assert [(r.msisdn, r.call_type, r.call_duration_sec) for r in rows] == [("271", 'voice, "hd"', 60)]
+    bad = spark.read.parquet(f"{target}/_quarantine").collect()
+    assert sorted(r.line[:3] for r in bad) == ["272", "273"] and {r.file_name for r in bad} == {"cdr_voice_20260301_000000_001.csv"}

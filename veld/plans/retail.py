@@ -192,6 +192,29 @@ def purchases_by_day_gender(users: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """How many of the shoppers who joined in a month buy in each month since.
+
+    A shopper's cohort is the month of its earliest join date.  Orders without a
+    date, without a shopper or from before the cohort month do not count.
+    """
+    month = lambda c: F.trunc(F.to_date(c), "month")
+    joined = (users.where("user_id IS NOT NULL AND date_joined IS NOT NULL").groupBy("user_id")
+              .agg(month(F.min("date_joined")).alias("cohort_month")))
+    sizes = joined.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    # One row per order first, so a shopper with very many orders meets the join aggregated.
+    bought = (orders.where("user_id IS NOT NULL AND date_purchased IS NOT NULL")
+              .select("user_id", "order_no", month("date_purchased").alias("month")).distinct())
+    active = (bought.join(joined, "user_id").where("month >= cohort_month")
+              .withColumn("months_since_join", F.months_between("month", "cohort_month").cast("int")))
+    # Distinct shoppers and distinct orders, each by a plain two-step count.
+    keys = ["cohort_month", "months_since_join"]
+    shoppers = active.select(*keys, "user_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("active_shoppers"))
+    numbers = active.select(*keys, "order_no").distinct().groupBy(*keys).agg(F.count("order_no").alias("orders"))
+    return shoppers.join(numbers, keys).join(sizes, "cohort_month").select(
+        *keys, "cohort_size", "active_shoppers", "orders", (F.col("active_shoppers") / F.col("cohort_size")).alias("retention"))
+
+
 def purchases_with_stores(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Orders with their store's id and province."""
     return orders.select("order_no", "user_id", "date_purchased", "store_id").join(
@@ -289,6 +312,11 @@ def _csv_report(spark: SparkSession, df: DataFrame, target: str, schema: str) ->
     return spark.read.schema(schema).option("header", True).csv(target)
 
 
+def cohort_retention_job(spark: SparkSession, base: str) -> DataFrame:
+    """Retention of every monthly cohort of shoppers."""
+    return cohort_retention(read_table(spark, base, "shoppers"), read_table(spark, base, "purchases"))
+
+
 def purchases_per_user_job(spark: SparkSession, base: str) -> DataFrame:
     """Purchases per user, written as a header CSV report (replacing earlier output)."""
     use_utc(spark)
@@ -435,3 +463,14 @@ USERS_SCHEMA_GATE_SQL = r"""
 SELECT '_ingest_time' AS column_name, 'timestamp_ntz' AS expected_type,
        CAST(NULL AS VARCHAR) AS actual_type, 'missing' AS problem
 """
+
+COHORT_RETENTION_SQL = r"""
+WITH j AS (SELECT user_id, CAST(date_trunc('month', min(date_joined)) AS DATE) AS cohort_month FROM shoppers
+           WHERE user_id IS NOT NULL AND date_joined IS NOT NULL GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM j GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, CAST(date_purchased AS DATE))::INT AS months_since_join, cohort_size,
+       count(DISTINCT user_id) AS active_shoppers, count(DISTINCT order_no) AS orders,
+       count(DISTINCT user_id) / cohort_size::DOUBLE AS retention
+FROM purchases JOIN j USING (user_id) JOIN s USING (cohort_month)
+WHERE date_purchased >= cohort_month GROUP BY 1, 2, 3
+"""

@@ -12,7 +12,7 @@ use the bucketed two-level scan in ``veld.operators.sessions``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veld.functions.rating import (
@@ -162,6 +162,40 @@ def distinct_usage(data: DataFrame, voice: DataFrame) -> DataFrame:
     return d.unionByName(v)
 
 
+def tower_load(data: DataFrame, voice: DataFrame) -> DataFrame:
+    """Per tower and hour: traffic, distinct subscribers and arrivals from another tower.
+
+    An event is an arrival when its subscriber's previous event was at another
+    tower.  Within an hour that is the row before; the first event of an hour
+    looks at the last tower of the subscriber's hour before, so no subscriber's
+    history is one task.
+    """
+    d = distinct_rows(data).select(
+        "msisdn", "tower_id", F.col("event_datetime").alias("ts"), F.lit(1).alias("is_data"),
+        (F.coalesce("up_bytes", F.lit(0)) + F.coalesce("down_bytes", F.lit(0))).cast("long").alias("amount"))
+    v = distinct_rows(voice).select(
+        "msisdn", "tower_id", F.col("start_time").alias("ts"), F.lit(0).alias("is_data"),
+        F.coalesce("call_duration_sec", F.lit(0)).cast("long").alias("amount"))
+    events = d.unionByName(v).where("tower_id IS NOT NULL AND ts IS NOT NULL").withColumn("hour_start", hour_start("ts"))
+    known = events.where("msisdn IS NOT NULL")
+    hours = known.groupBy("msisdn", "hour_start").agg(F.max(F.struct("ts", "tower_id"))["tower_id"].alias("last_tower"))
+    before = hours.withColumn("came_from", F.lag("last_tower").over(Window.partitionBy("msisdn").orderBy("hour_start")))
+    own = Window.partitionBy("msisdn", "hour_start").orderBy("ts", "tower_id")
+    moved = known.join(before.drop("last_tower"), ["msisdn", "hour_start"]).withColumn(
+        "previous", F.coalesce(F.lag("tower_id").over(own), "came_from"))
+    both = moved.drop("came_from").unionByName(events.where("msisdn IS NULL").withColumn("previous", F.lit(None).cast("int")))
+    count = lambda condition: F.coalesce(F.count_if(condition), F.lit(0)).alias
+    amount = lambda kind: F.coalesce(F.sum(F.when(F.col("is_data") == kind, F.col("amount"))), F.lit(0)).cast("long")
+    # Summed per subscriber first: then counting subscribers is counting rows.
+    seen = both.groupBy("tower_id", "hour_start", "msisdn").agg(
+        count(F.col("is_data") == 1)("data_events"), count(F.col("is_data") == 0)("calls"), amount(1).alias("total_bytes"),
+        amount(0).alias("call_seconds"), count(F.col("previous") != F.col("tower_id"))("arrivals"))
+    total = lambda name: F.sum(name).cast("long").alias(name)
+    return seen.groupBy("tower_id", "hour_start").agg(
+        total("data_events"), total("calls"), total("total_bytes"), total("call_seconds"),
+        F.count("msisdn").alias("subscribers"), total("arrivals"))
+
+
 def usage_by_interval(data: DataFrame, voice: DataFrame, minutes: tuple[int, ...] = INTERVAL_MINUTES) -> DataFrame:
     """Event count and volume per interval, subscriber, category and usage type.
 
@@ -247,6 +281,14 @@ def tower_sessions_per_hour_job(spark: SparkSession, base: str) -> DataFrame:
     return tower_sessions_per_hour(cdr_data(spark, base))
 
 
+def tower_load_job(spark: SparkSession, base: str) -> DataFrame:
+    """Replaces the prepared tower-load table and returns it."""
+    use_utc(spark)
+    target = table_path(spark, base, "prepared/tower_load")
+    sinks.replace_table(tower_load(cdr_data(spark, base), cdr_voice(spark, base)), target)
+    return spark.read.parquet(target)
+
+
 def interval_layer_job(spark: SparkSession, base: str) -> DataFrame:
     """Replaces the prepared 15/30/60-minute usage table."""
     use_utc(spark)
@@ -362,3 +404,18 @@ SELECT msisdn, date_trunc('hour', ts) AS hour_start,
 FROM u WHERE msisdn IS NOT NULL
 GROUP BY ALL
 """
+
+TOWER_LOAD_SQL = r"""
+WITH e AS (
+  SELECT msisdn, tower_id, event_datetime AS ts, 1 AS d, coalesce(up_bytes, 0) + coalesce(down_bytes, 0) AS amount
+  FROM (SELECT DISTINCT * FROM cdr_data) WHERE tower_id IS NOT NULL
+  UNION ALL
+  SELECT msisdn, tower_id, start_time, 0, coalesce(call_duration_sec, 0)
+  FROM (SELECT DISTINCT * FROM cdr_voice) WHERE tower_id IS NOT NULL),
+p AS (SELECT *, CASE WHEN msisdn IS NOT NULL THEN lag(tower_id) OVER (PARTITION BY msisdn ORDER BY ts, tower_id) END AS previous
+      FROM e WHERE ts IS NOT NULL)
+SELECT tower_id, date_trunc('hour', ts) AS hour_start, sum(d)::BIGINT AS data_events, sum(1 - d)::BIGINT AS calls,
+       sum(d * amount)::BIGINT AS total_bytes, sum((1 - d) * amount)::BIGINT AS call_seconds,
+       count(DISTINCT msisdn) AS subscribers, count(*) FILTER (previous <> tower_id) AS arrivals
+FROM p GROUP BY 1, 2
+"""

@@ -138,6 +138,49 @@ def usage_documents(voice: DataFrame) -> DataFrame:
     )
 
 
+def feed_documents(data: DataFrame, voice: DataFrame, msisdn: str | None = None, start_time: str | None = None,
+                   end_time: str | None = None) -> DataFrame:
+    """One response document per subscriber: the requested range and its hourly usage as a nested list.
+
+    Bounds are ``yyyyMMddHHmmss`` text, inclusive, and repeated in the document
+    (empty when not given).  A document has one entry per hour and usage type.
+    """
+    def wanted(rows: DataFrame, time: str) -> DataFrame:
+        rows = rows.where(F.col("msisdn").isNotNull() if msisdn is None else F.col("msisdn") == msisdn)
+        for bound, within in ((start_time, F.col(time).__ge__), (end_time, F.col(time).__le__)):
+            if bound is not None:
+                rows = rows.where(within(ntz_literal(dt.datetime.strptime(bound, "%Y%m%d%H%M%S"))))
+        return rows
+
+    hourly = (distinct_usage(wanted(data, "event_datetime"), wanted(voice, "start_time"))
+              .groupBy("msisdn", "category", "usage_type", hour_start("ts").alias("hour"))
+              .agg(F.sum("amount").cast("long").alias("total")))
+    is_data = F.col("category") == "data"
+    entry = F.struct(
+        (~is_data).alias("calls"), F.col("hour"), F.col("usage_type").alias("type"),  # the order of a document
+        F.struct("category", "usage_type", "total", F.when(is_data, "bytes").otherwise("seconds").alias("measure"),
+                 F.date_format("hour", "yyyy-MM-dd HH:mm:ss").alias("start_time")).alias("entry"))
+    return hourly.groupBy("msisdn").agg(F.sort_array(F.collect_list(entry))["entry"].alias("usage")).select(
+        "msisdn", F.lit(start_time or "").alias("start_time"), F.lit(end_time or "").alias("end_time"), "usage")
+
+
+def daily_usage_from_summaries(summaries: DataFrame, msisdn: str | None = None, start_date=None, end_date=None) -> DataFrame:
+    """Each subscriber's daily data and call usage with costs, from stored daily summary rows."""
+    rows = summaries
+    for column, value, within in (("msisdn", msisdn, "="), ("event_date", start_date, ">="), ("event_date", end_date, "<=")):
+        if value is not None:
+            rows = rows.where(f"{column} {within} '{value}'")
+    is_data = F.col("category") == "data"
+    total = F.when(is_data, F.col("total_up_bytes") + F.col("total_down_bytes")).otherwise(F.col("total_duration_sec"))
+    entry = F.struct("category", "usage_type", total.alias("total"), F.when(is_data, "bytes").otherwise("seconds").alias("measure"),
+                     F.col("total_cost_wak").alias("cost_wak"))
+    part = lambda of, value: F.coalesce(F.sum(F.when(of, value)), F.lit(0)).cast("long")
+    return rows.groupBy("msisdn", "event_date").agg(
+        part(is_data, total).alias("total_bytes"), part(~is_data, total).alias("call_seconds"),
+        part(is_data, F.col("total_cost_wak")).alias("data_cost_wak"), part(~is_data, F.col("total_cost_wak")).alias("call_cost_wak"),
+        F.sort_array(F.collect_list(entry)).alias("usage"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -149,6 +192,13 @@ def usage_api_daily_job(spark: SparkSession, base: str, start_date=None, end_dat
     return daily.orderBy("msisdn", F.col("date").desc_nulls_first()) if ordered else daily
 
 
+def feed_documents_job(spark: SparkSession, base: str, msisdn: str | None = None, start_time: str | None = None,
+                       end_time: str | None = None) -> DataFrame:
+    """The usage feed as one response document per subscriber."""
+    use_utc(spark)
+    return feed_documents(cdr_data(spark, base), cdr_voice(spark, base), msisdn, start_time, end_time)
+
+
 def usage_api_summary_job(spark: SparkSession, base: str, msisdn: str | None = None, start_date=None,
                           end_date=None) -> DataFrame:
     """Whole-range call summary per subscriber (or for one ``msisdn``)."""
@@ -248,3 +298,18 @@ CALLS_OF_ONE_SUBSCRIBER_IN_DATES_SQL = r"""
 SELECT * FROM cdr_voice
 WHERE msisdn = '279900000001' AND CAST(start_time AS DATE) BETWEEN DATE '2026-03-03' AND DATE '2026-03-05'
 """
+
+USAGE_FEED_DOCUMENT_SQL = r"""
+WITH u AS (
+  SELECT msisdn, 'data' AS category, data_type AS usage_type, date_trunc('hour', event_datetime) AS h, 'bytes' AS measure,
+         coalesce(up_bytes, 0) + coalesce(down_bytes, 0) AS amount FROM (SELECT DISTINCT * FROM cdr_data)
+  UNION ALL
+  SELECT msisdn, 'call', call_type, date_trunc('hour', start_time), 'seconds', coalesce(call_duration_sec, 0)
+  FROM (SELECT DISTINCT * FROM cdr_voice)),
+g AS (SELECT msisdn, category, usage_type, h, measure, sum(amount)::BIGINT AS total FROM u WHERE msisdn IS NOT NULL GROUP BY ALL)
+SELECT msisdn, '' AS start_time, '' AS end_time,
+       list({'category': category, 'usage_type': usage_type, 'total': total, 'measure': measure,
+             'start_time': strftime(h, '%Y-%m-%d %H:%M:%S')}
+            ORDER BY category DESC, h, usage_type NULLS FIRST) AS usage
+FROM g GROUP BY msisdn
+"""

@@ -5,8 +5,9 @@ file stream with a declared schema; the source file name comes from the file
 metadata.  A drop can land a second time under the same name (for example in a
 retry folder), so the job keeps a registry of ingested names and skips names
 seen before.  Rows and registry entries of a micro-batch are written to that
-batch's partition, so a retried batch rewrites the same output.  The registry
-and the stream checkpoint live inside the table's folder (``_files``,
+batch's partition, so a retried batch rewrites the same output.  Lines that do not
+fit the schema (a number that is none, a missing field) go to ``_quarantine``
+with their file name.  The registry and the stream checkpoint live inside the table's folder (``_files``,
 ``_checkpoint``), so they always describe the rows that are there.
 """
 
@@ -53,20 +54,21 @@ REGISTRY_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
 
 MAX_FILES_PER_TRIGGER = 1000
+BAD_LINE = "__line"  # the text of a line that does not fit the schema
 
 
 def read_drops(spark: SparkSession, landing: str, kind: str,
                max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Stream ``<kind>_*.csv`` files under ``landing`` (any depth), with their name and path.
 
-    A micro-batch takes at most ``max_files_per_trigger`` files; that also
-    bounds the per-batch list of file names that is broadcast for the
-    seen-before check.
+    A micro-batch takes at most ``max_files_per_trigger`` files.
     """
     schema, _ = DROPS[kind]
     reader = (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(T.StructType([*schema.fields, T.StructField(BAD_LINE, T.StringType())]))
         .option("header", True)
+        .option("escape", '"')
+        .option("columnNameOfCorruptRecord", BAD_LINE)
         .option("timestampNTZFormat", TIMESTAMP_TEXT)
         .option("pathGlobFilter", f"{kind}_*.csv")
         .option("recursiveFileLookup", True)
@@ -89,9 +91,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, target: str, registry: str, st
         landings = batch.groupBy("file_name").agg(F.min("__path").alias("__path"))
         seen = read_batches(spark, registry, REGISTRY_SCHEMA, before=batch_id).select("file_name")
         fresh = landings.join(seen, "file_name", "left_anti").persist()
-        rows = batch.join(F.broadcast(fresh), ["file_name", "__path"], "left_semi")
-        cols = [c for c in batch.columns if c not in ("file_name", "__path")]
-        stamped = rows.select(*cols, "file_name", ntz_literal(at).alias(stamp_col))
+        rows = batch.join(fresh, ["file_name", "__path"], "left_semi")
+        cols = [c for c in batch.columns if c not in ("file_name", "__path", BAD_LINE)]
+        bad = rows.where(F.col(BAD_LINE).isNotNull()).select("file_name", F.col(BAD_LINE).alias("line"))
+        write_batch(bad, f"{target}/_quarantine", batch_id)
+        stamped = rows.where(F.col(BAD_LINE).isNull()).select(*cols, "file_name", ntz_literal(at).alias(stamp_col))
         write_batch(stamped, target, batch_id)
         write_batch(fresh.select("file_name"), registry, batch_id)
         fresh.unpersist()

@@ -37,10 +37,12 @@ SLOT_BITS, OFFSET_BITS = 23, 40
 
 
 def read_topics(spark: SparkSession, topics: tuple[str, ...] | None, base: str | None = None,
-                servers: str | None = None, max_per_trigger: int | None = None) -> DataFrame:
+                servers: str | None = None, max_per_trigger: int | None = None,
+                table: str = MESSAGES_TABLE) -> DataFrame:
     """Stream the records of ``topics`` (all topics when None) from the earliest offset.
 
     Broker timestamps become zone-less wall-clock times in UTC, like the landed tables.
+    Without ``servers``, records come from the landed ``table`` under ``base``.
     """
     if servers:
         use_utc(spark)
@@ -50,7 +52,7 @@ def read_topics(spark: SparkSession, topics: tuple[str, ...] | None, base: str |
         reader = reader.option("maxOffsetsPerTrigger", max_per_trigger or MAX_OFFSETS_PER_TRIGGER)
         raw = reader.load().withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
     else:
-        raw = stream_table(spark, base, MESSAGES_TABLE, TOPIC_SCHEMA, max_per_trigger or MAX_FILES_PER_TRIGGER)
+        raw = stream_table(spark, base, table, TOPIC_SCHEMA, max_per_trigger or MAX_FILES_PER_TRIGGER)
     raw = raw.select(*[f.name for f in TOPIC_SCHEMA.fields])
     return raw.where(F.col("topic").isin(*topics)) if topics else raw
 
