@@ -104,7 +104,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = text_buffer(batch.column("text"))
         rows, parts = [], []
         for row, runs in enumerate(batch.column("runs").to_pylist()):
-            for run in runs:
+            for run in runs or ():
                 low = offsets[row] + run["start"]
                 places = np.arange(run["windows"])
                 hashes = _Segment(data[low:low + run["windows"] + MATCH - 1]).hashes(places, places + MATCH)
@@ -131,9 +131,10 @@ def repeats(entries: DataFrame, texts: DataFrame) -> DataFrame:
     listed = placed.where("first").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("runs"))
     schema = StructType([StructField("anchor", LongType()), StructField("window", LongType()), texts.schema["doc_id"],
                          StructField("start", LongType())])
-    windows = (texts.select("doc_id", "text").join(listed, "doc_id").select("doc_id", "text", "runs")
-               .mapInArrow(_compared, schema))
-    later = (windows.repartition("anchor").withColumn("first", _first("anchor", "window")).where("NOT first")
+    # A left join, so that Spark can use the same shuffled texts again where their repeats are cut out.
+    windows = (texts.select("doc_id", "text").join(listed.withColumnRenamed("doc_id", "id"), F.col("doc_id") == F.col("id"), "left")
+               .select("doc_id", "text", "runs").mapInArrow(_compared, schema))
+    later = (windows.repartition("anchor", "window").withColumn("first", _first("anchor", "window")).where("NOT first")
              .select("doc_id", "start", (F.col("start") + MATCH).alias("end")))
     return ends.unionByName(later)
 
