@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from veld.plans import forex
+from veld.plans import forex, ledger
 from veld.streaming import ingest, summaries, ticks, topics
 from veld.streaming.batches import fold_batches, read_batches, read_folded
 from veld.streaming.decode import classify
@@ -108,3 +108,29 @@ def test_malformed_drop_lines_are_set_aside(spark, scratch):
     assert [(r.msisdn, r.call_type, r.call_duration_sec) for r in rows] == [("271", 'voice, "hd"', 60)]
     bad = spark.read.parquet(f"{target}/_quarantine").collect()
     assert sorted(r.line[:3] for r in bad) == ["272", "273"] and {r.file_name for r in bad} == {"cdr_voice_20260301_000000_001.csv"}
+
+
+def test_expenses_that_hold_all_requests_skip_the_fold(spark, monkeypatch):
+    day = dt.date(2026, 1, 5)
+    expenses = spark.createDataFrame([("fits", "a@x", 10, day), ("tight", "a@x", 10, day)],
+                                     "expense_id string, person string, amount int, date date")
+    rows = [("r1", "fits", 1, "b@x", 4), ("r2", "fits", 2, "a@x", 3), ("r3", "fits", 3, "b@x", 3), ("r4", "gone", 1, "b@x", 1),
+            ("r5", "tight", 1, "b@x", 11), ("r6", "tight", 2, "b@x", 6), ("r7", "tight", 3, "a@x", 5), ("r8", "tight", 4, "b@x", 4)]
+    requests = spark.createDataFrame([(*r, day) for r in rows],
+                                     "request_id string, expense_id string, seq long, debtor string, amount int, due_date date")
+    admit, seen = ledger._admit_in_order, spark.sparkContext.accumulator(0)
+
+    def counted(columns):
+        def run(batches):
+            def watched():
+                for pdf in batches:
+                    seen.add(len(pdf))
+                    yield pdf
+            yield from admit(columns)(watched())
+        return run
+
+    monkeypatch.setattr(ledger, "_admit_in_order", counted)
+    got = {r.request_id: r.reject_reason for r in ledger.request_intake(requests, expenses).collect()}
+    assert got == {"r1": None, "r2": "self_request", "r3": None, "r4": "unknown_expense", "r5": "over_amount", "r6": None,
+                   "r7": "over_amount", "r8": None}
+    assert seen.value == 4

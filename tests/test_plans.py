@@ -62,5 +62,5 @@ def test_no_python_evaluation(spark, tables, name):
 
 
 def test_python_only_in_the_mapper_and_bounded_folds(spark, tables):
-    assert "MapInPandas" in _plan(text.custom_row_mapper_job(spark, tables))
+    assert "MapInArrow" in _plan(text.custom_row_mapper_job(spark, tables))
     assert "FlatMapGroupsInPandas" in _plan(forex.true_ema(forex.ticks(spark, tables)))
