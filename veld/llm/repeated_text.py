@@ -126,7 +126,8 @@ def repeats(entries: DataFrame, texts: DataFrame) -> DataFrame:
     placed = stage(
         entries.repartition("anchor").withColumn("first", _first("anchor", "run"))
         .withColumn("differ", F.min("run").over(group) != F.max("run").over(group))
-        .where("NOT first OR differ").select("anchor", "doc_id", "start", "windows", "first"), "repeated-runs")
+        .where("NOT first OR differ").select(
+            F.when(F.col("first"), F.col("anchor")).alias("anchor"), "doc_id", "start", "windows", "first"), "repeated-runs")
     ends = placed.where("NOT first").select("doc_id", "start", (F.col("start") + F.col("windows") + MATCH - 1).alias("end"))
     listed = placed.where("first").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("runs"))
     schema = StructType([StructField("anchor", LongType()), StructField("window", LongType()), texts.schema["doc_id"],
