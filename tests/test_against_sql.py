@@ -67,6 +67,7 @@ CASES = {
     "message_decode": (summaries.decode_job, decode.DECODED_CDR_RECORDS_SQL),
     "daily_summary_stream": (summaries.daily_summary_stream_job, summaries.DAILY_TOTALS_FROM_TOPICS_SQL),
     "windowed_counts": (summaries.windowed_counts_job, summaries.MINUTE_WINDOW_COUNTS_SQL),
+    "crm_folded_state": (crm_apply.compacted_state_job, crm_apply.FOLDED_STATE_SQL),
     "crm_apply_stream": (crm_apply.change_apply_job, crm_apply.CURRENT_KEYS_SQL),
 }
 

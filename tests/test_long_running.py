@@ -4,8 +4,8 @@ import datetime as dt
 
 import pytest
 
-from veld.plans import forex, ledger
-from veld.streaming import ingest, summaries, ticks, topics
+from veld.plans import crm, forex, ledger
+from veld.streaming import crm_apply, ingest, summaries, ticks, topics
 from veld.streaming.batches import fold_batches, read_batches, read_folded
 from veld.streaming.decode import classify
 
@@ -134,3 +134,18 @@ def test_expenses_that_hold_all_requests_skip_the_fold(spark, monkeypatch):
     assert got == {"r1": None, "r2": "self_request", "r3": None, "r4": "unknown_expense", "r5": "over_amount", "r6": None,
                    "r7": "over_amount", "r8": None}
     assert seen.value == 4
+
+
+def test_folding_changes_in_any_order_keeps_the_owner(spark):
+    device = lambda lsn, op, account: (lsn, 0, "devices", op, 1, None, None if op == "d" else f'{{"device_id":1,"account_id":{account}}}')
+    events = [device(1, "c", 10), device(2, "d", 0), device(3, "c", 11), device(5, "u", 12), device(6, "d", 0), device(7, "c", 13),
+              device(8, "u", 14), device(9, "u", 15), (4, 0, "accounts", "c", 1, None, "{}")]
+    schema = crm_apply.CHANGE_SCHEMA
+    expected = sorted(map(tuple, crm.current_state(spark.createDataFrame(events, schema)).collect()))
+    assert expected[1][:5] == ("devices", 1, 9, False, 13)
+    for order in ([0, 1, 2, 3, 4, 5, 6, 7, 8], [7, 5, 2, 0, 8, 6, 3, 4, 1], [8, 7, 6, 5, 3, 2, 1, 0, 4]):
+        log = spark.createDataFrame([], schema)
+        for some in (order[:3], order[3:6], order[6:8], order[8:]):
+            log = crm.folded_log(log.unionByName(spark.createDataFrame([events[i] for i in some] * 2, schema))).checkpoint()
+        assert sorted(map(tuple, crm.current_state(log).collect())) == expected
+        assert log.where("source_table = 'accounts'").count() == 1

@@ -106,6 +106,41 @@ def reduced_log(log: DataFrame) -> DataFrame:
     return reduced.checkpoint(eager=True)
 
 
+def folded_log(log: DataFrame) -> DataFrame:
+    """The change log without what no later event can make matter again.
+
+    Per (table, key) it keeps the deciding event and the latest delete.  For
+    devices it also keeps when each write since that delete happened and the
+    account it names: should an older delete still arrive, the first write
+    after it gives the owner.  Folding again, alone or with more events in any
+    order, leads to the same current tables.
+    """
+    log = log.where(F.col("source_table").isin(*IMAGES)).select("lsn", "source_table", "op", "key_id", "after")
+    latest = log.groupBy("source_table", "key_id").agg(
+        F.max(F.struct("lsn", "op", "after")).alias("e"), F.max(F.when(F.col("op") == "d", F.col("lsn"))).alias("deleted"))
+    deciding = latest.select("e.lsn", "source_table", "e.op", "key_id", "e.after")
+    deletes = latest.where(F.col("deleted") < F.col("e.lsn")).select(
+        F.col("deleted").alias("lsn"), "source_table", F.lit("d").alias("op"), "key_id", F.lit(None).cast("string").alias("after"))
+    devices = latest.where("source_table = 'devices'").select("key_id", F.col("e.lsn").alias("decided"), "deleted")
+    account = F.from_json("after", DEVICE_IMAGE)["account_id"].alias("account_id")
+    writes = (log.where((F.col("source_table") == "devices") & F.col("op").isin(*WRITE_OPS)).join(devices, "key_id")
+              .where((F.col("lsn") < F.col("decided")) & (F.col("deleted").isNull() | (F.col("lsn") > F.col("deleted"))))
+              .select("lsn", "source_table", F.lit("c").alias("op"), "key_id", F.to_json(F.struct(account)).alias("after")).distinct())
+    return deciding.unionByName(deletes).unionByName(writes).select(
+        "lsn", F.lit(None).cast("long").alias("ts_ms"), "source_table", "op", "key_id", F.lit(None).cast("string").alias("before"), "after")
+
+
+def current_state(log: DataFrame) -> DataFrame:
+    """One row per (table, key) with any event: the deciding event, its image unless deleted, and a device's owner."""
+    log = log.where(F.col("source_table").isin(*IMAGES))
+    latest = log.groupBy("source_table", "key_id").agg(F.max(F.struct("lsn", "op", "after")).alias("e"))
+    owners = device_owners(log).withColumn("source_table", F.lit("devices"))
+    present = F.col("e.op") != "d"
+    return latest.join(owners, ["source_table", "key_id"], "left").select(
+        "source_table", "key_id", F.col("e.lsn").alias("last_lsn"), (~present).alias("is_deleted"),
+        F.when(present, F.col("owner_account_id")).alias("account_id"), F.when(present, F.col("e.after")).alias("image"))
+
+
 def latest_events(log: DataFrame, table: str) -> DataFrame:
     """The deciding event per key of one table: greatest lsn (a redelivered lsn is a copy)."""
     events = log.where(F.col("source_table") == table)

@@ -11,6 +11,7 @@ restarts cannot change the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veld.plans import crm
@@ -19,7 +20,9 @@ from veld.sources import sinks
 from veld.streaming.batches import (
     BATCH_COL,
     MAX_FILES_PER_TRIGGER,
+    fold_batches,
     read_batches,
+    read_folded,
     run_until_drained,
     stream_table,
     write_batch,
@@ -50,15 +53,33 @@ def materialize(spark: SparkSession, log: DataFrame, root: str) -> None:
     sinks.replace_table(crm.current_devices(log), f"{root}/devices")
 
 
-def change_apply_job(spark: SparkSession, base: str,
-                        max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Streams the change log, writes the current tables, returns one row per present key."""
+def apply_changes(spark: SparkSession, base: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Stream the change log, fold what is stored, write the current tables; returns the folded log.
+
+    A later run reads the folded log and the events since, not the earlier
+    raw events.
+    """
     root = table_path(spark, base, "stream/crm")
     stream = stream_table(spark, base, "crm_changes", CHANGE_SCHEMA, max_files_per_trigger)
     run_until_drained(stream, lambda df, bid: apply_batch(df, bid, f"{root}/log"), stream_checkpoint(spark, root))
-    log = read_batches(spark, f"{root}/log", CHANGE_SCHEMA).drop(BATCH_COL)
+    last = read_batches(spark, f"{root}/log", CHANGE_SCHEMA).agg(F.max(BATCH_COL)).first()[0]
+    if last is not None:
+        fold_batches(spark, f"{root}/log", CHANGE_SCHEMA, crm.folded_log, last)
+    log = read_folded(spark, f"{root}/log", CHANGE_SCHEMA)
     materialize(spark, log, root)
-    return crm.current_state_summary(log)
+    return log
+
+
+def change_apply_job(spark: SparkSession, base: str,
+                     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Applies the change log to the current tables; returns one row per present key."""
+    return crm.current_state_summary(apply_changes(spark, base, max_files_per_trigger))
+
+
+def compacted_state_job(spark: SparkSession, base: str,
+                        max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Applies the change log and returns its folded store, one row per key, deleted ones included."""
+    return crm.current_state(apply_changes(spark, base, max_files_per_trigger))
 
 
 CURRENT_KEYS_SQL = r"""
@@ -67,3 +88,16 @@ SELECT source_table, key_id, max(lsn) AS last_lsn,
          AS modified_ts
 FROM crm_changes GROUP BY source_table, key_id HAVING arg_max(op, lsn) <> 'd'
 """
+
+FOLDED_STATE_SQL = r"""
+WITH c AS (SELECT DISTINCT lsn, source_table, op, key_id, "after" FROM crm_changes
+           WHERE source_table IN ('accounts', 'addresses', 'devices')),
+l AS (SELECT source_table, key_id, max(lsn) AS last_lsn, arg_max(op, lsn) AS op, arg_max_null("after", lsn) AS image,
+             max(lsn) FILTER (op = 'd') AS deleted FROM c GROUP BY 1, 2),
+o AS (SELECT key_id, CAST(json_extract_string(arg_min_null("after", lsn), '$.account_id') AS BIGINT) AS owner
+      FROM c JOIN l USING (source_table, key_id)
+      WHERE source_table = 'devices' AND c.op <> 'd' AND (deleted IS NULL OR lsn > deleted) GROUP BY 1)
+SELECT source_table, l.key_id, last_lsn, op = 'd' AS is_deleted,
+       CASE WHEN source_table = 'devices' AND op <> 'd' THEN owner END AS account_id, CASE WHEN op <> 'd' THEN image END AS image
+FROM l LEFT JOIN o ON l.key_id = o.key_id AND source_table = 'devices'
+"""
