@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same, duck, rows_of_spark
 from veld.plans import crm, forex, ledger, profiles, retail, telecom, text, usage_api
-from veld.streaming import crm_apply, decode, summaries, ticks, topics
+from veld.streaming import crm_apply, crm_topic, decode, summaries, ticks, topics
 
 CASES = {
     "sales_aggregated": (retail.sales_aggregated_job, retail.SALES_PER_DAY_PROVINCE_STORE_GENDER_LOYALTY_SQL),
@@ -67,6 +67,7 @@ CASES = {
     "message_decode": (summaries.decode_job, decode.DECODED_CDR_RECORDS_SQL),
     "daily_summary_stream": (summaries.daily_summary_stream_job, summaries.DAILY_TOTALS_FROM_TOPICS_SQL),
     "windowed_counts": (summaries.windowed_counts_job, summaries.MINUTE_WINDOW_COUNTS_SQL),
+    "crm_topic": (crm_topic.topic_apply_job, crm_topic.CURRENT_ROWS_FROM_TOPICS_SQL),
     "crm_folded_state": (crm_apply.compacted_state_job, crm_apply.FOLDED_STATE_SQL),
     "crm_apply_stream": (crm_apply.change_apply_job, crm_apply.CURRENT_KEYS_SQL),
 }
