@@ -14,13 +14,16 @@ with their file name.  The registry and the stream checkpoint live inside the ta
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veld.functions.time import ntz_literal
+from veld.session import stream_checkpoint
 from veld.streaming.batches import BATCH_COL, read_batches, run_until_drained, write_batch
+from veld.streaming.topics import publish, text_messages
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
@@ -53,6 +56,9 @@ DROPS = {
 REGISTRY_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
 
+MESSAGE_SCHEMA = T.StructType(
+    [T.StructField("topic", T.StringType()), T.StructField("key", T.BinaryType()), T.StructField("value", T.StringType())]
+)
 MAX_FILES_PER_TRIGGER = 1000
 BAD_LINE = "__line"  # the text of a line that does not fit the schema
 
@@ -80,36 +86,61 @@ def read_drops(spark: SparkSession, landing: str, kind: str,
     )
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, target: str, registry: str, stamp_col: str) -> None:
-    """Appends the rows of this micro-batch's new file names and records the names."""
-    spark = batch.sparkSession
-    at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+def _new_files(batch: DataFrame, batch_id: int, target: str, keep: Callable[[DataFrame], DataFrame],
+               store: Callable[[DataFrame], None]) -> None:
+    """Hand the sound rows of this micro-batch's new file names to ``store``, after ``keep``; record the names.
+
+    Lines that do not fit the schema go to quarantine.
+    """
     # The batch's files are read once: the landing choice and the rows both use them.
     batch = batch.persist()
     try:
-        # One landing per file name within the batch, and none whose name was ingested before.
+        # One landing per file name within the batch, and none whose name was seen before.
         landings = batch.groupBy("file_name").agg(F.min("__path").alias("__path"))
-        seen = read_batches(spark, registry, REGISTRY_SCHEMA, before=batch_id).select("file_name")
+        seen = read_batches(batch.sparkSession, f"{target}/_files", REGISTRY_SCHEMA, before=batch_id).select("file_name")
         fresh = landings.join(seen, "file_name", "left_anti").persist()
         rows = batch.join(fresh, ["file_name", "__path"], "left_semi")
-        cols = [c for c in batch.columns if c not in ("file_name", "__path", BAD_LINE)]
         bad = rows.where(F.col(BAD_LINE).isNotNull()).select("file_name", F.col(BAD_LINE).alias("line"))
         write_batch(bad, f"{target}/_quarantine", batch_id)
-        stamped = rows.where(F.col(BAD_LINE).isNull()).select(*cols, "file_name", ntz_literal(at).alias(stamp_col))
-        write_batch(stamped, target, batch_id)
-        write_batch(fresh.select("file_name"), registry, batch_id)
+        cols = [c for c in batch.columns if c not in ("file_name", "__path", BAD_LINE)]
+        store(keep(rows.where(F.col(BAD_LINE).isNull()).select(*cols, "file_name")))
+        write_batch(fresh.select("file_name"), f"{target}/_files", batch_id)
         fresh.unpersist()
     finally:
         batch.unpersist()
 
 
+def ingest_batch(batch: DataFrame, batch_id: int, target: str, stamp_col: str) -> None:
+    """Appends the rows of this micro-batch's new file names, stamped with the load time."""
+    at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    _new_files(batch, batch_id, target, lambda rows: rows.withColumn(stamp_col, ntz_literal(at)),
+               lambda rows: write_batch(rows, target, batch_id))
+
+
+def publish_drops(spark: SparkSession, landing: str, kind: str, target: str, servers: str | None = None,
+                  max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame | None:
+    """Publish each drop file of ``kind`` to its topic once, as it lands; stops once all are published.
+
+    Each CSV row is one message.  With ``servers`` they go to Kafka; otherwise
+    the topic is the table at ``target``, which is returned.  ``target`` also
+    holds the names already published and the stream's checkpoint.
+    """
+    times = tuple(f.name for f in DROPS[kind][0].fields if isinstance(f.dataType, T.TimestampNTZType))
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        store = (lambda rows: publish(rows, servers=servers)) if servers else (lambda rows: write_batch(rows, target, batch_id))
+        _new_files(batch, batch_id, target, lambda rows: text_messages(rows, kind, times), store)
+
+    run_until_drained(read_drops(spark, landing, kind, max_files_per_trigger), send, stream_checkpoint(spark, target))
+    return None if servers else read_batches(spark, target, MESSAGE_SCHEMA).drop(BATCH_COL)
+
+
 def ingest_drops(spark: SparkSession, landing: str, kind: str, target: str, checkpoint: str,
                  max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Ingest every drop that has landed and stop; returns the raw table."""
     schema, stamp_col = DROPS[kind]
     stream = read_drops(spark, landing, kind, max_files_per_trigger)
-    registry = f"{target.rstrip('/')}/_files"
-    run_until_drained(stream, lambda df, bid: ingest_batch(df, bid, target, registry, stamp_col), checkpoint)
+    run_until_drained(stream, lambda df, bid: ingest_batch(df, bid, target, stamp_col), checkpoint)
     full = T.StructType(list(schema.fields) + [T.StructField("file_name", T.StringType()),
                                                T.StructField(stamp_col, T.TimestampNTZType())])
     return read_batches(spark, target, full).drop(BATCH_COL)

@@ -132,15 +132,20 @@ def _ts_text(c) -> F.Column:
     return F.coalesce(F.regexp_replace(full, r"\.000000$", ""), F.lit(""))
 
 
-def cdr_messages(rows: DataFrame, topic: str, time_cols: tuple[str, ...]) -> DataFrame:
-    """One message per distinct row: every column except ``file_name`` as text, key null."""
+def text_messages(rows: DataFrame, topic: str, time_cols: tuple[str, ...]) -> DataFrame:
+    """One message per row: every column except ``file_name`` as text, key null."""
     cols = [c for c in rows.columns if c != "file_name"]
     fields = [(_ts_text(F.col(c)) if c in time_cols else _text(F.col(c))).alias(c) for c in cols]
-    return distinct_rows(rows).select(
+    return rows.select(
         F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"), F.to_json(F.struct(*fields)).alias("value")
     )
 
 
+def cdr_messages(rows: DataFrame, topic: str, time_cols: tuple[str, ...]) -> DataFrame:
+    """One message per distinct row of a landed table."""
+    return text_messages(distinct_rows(rows), topic, time_cols)
+
+
 def publish(messages: DataFrame, target: str | None = None, servers: str | None = None) -> None:
     """Send ``topic, key, value`` rows to Kafka, or append them to a file topic."""
     if servers:
