@@ -73,18 +73,20 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     # A short page has the template and little content, so it is quick to align with;
     # the shortest quarter may be error pages.
     filled = pages.where("length(html) > 0")
-    usual = filled.groupBy("host").agg(F.percentile_approx(F.length("html"), 0.25).alias("usual"))
+    # Tables with a row per host are written first: where they are small, Spark then joins them
+    # without moving any page.
+    usual = stage(filled.groupBy("host").agg(F.percentile_approx(F.length("html"), 0.25).alias("usual")), "page-lengths")
     shortest = F.min(F.struct(F.length("html"), "html"))["html"]
-    references = (filled.join(usual, "host").where("length(html) >= usual")
-                  .groupBy("host").agg(shortest.alias("reference")))
+    references = stage(filled.join(usual, "host").where("length(html) >= usual")
+                       .groupBy("host").agg(shortest.alias("reference")), "reference-pages")
     schema = StructType([*(pages.schema[c] for c in ("page_id", "url", "host")), StructField("blocks", ArrayType(_BLOCK))])
     parsed = stage(pages.join(references, "host", "left").mapInArrow(_blocks, schema), "page-blocks")
     # Copies of a page say nothing about its template, so each different page counts once.
     places = (parsed.select("host", F.xxhash64("blocks.text").alias("page"), F.inline("blocks")).where("place IS NOT NULL")
               .groupBy("host", "page", "place").agg(F.max("same").alias("same"))
               .groupBy("host", "place").agg(F.count("*").alias("pages"), F.avg(F.col("same").cast("int")).alias("share")))
-    templates = places.where((F.col("pages") >= MIN_PAGES) & (F.col("share") >= CONSTANT)).groupBy("host").agg(
-        F.collect_set("place").alias("template"))
+    templates = stage(places.where((F.col("pages") >= MIN_PAGES) & (F.col("share") >= CONSTANT)).groupBy("host").agg(
+        F.collect_set("place").alias("template")), "page-templates")
     template = F.coalesce("template", F.array().cast("array<int>"))
     slots = F.filter("blocks", lambda b: ~(F.coalesce(b["same"], F.lit(False))
                                            & F.coalesce(F.array_contains(template, F.coalesce(b["place"], F.lit(-1))), F.lit(False))))
