@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -66,13 +65,6 @@ def check_schema(df: DataFrame, expected: T.StructType) -> None:
         raise SchemaMismatchError(mismatches)
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast the columns named in ``schema`` to their declared types; others pass through."""
-    present = set(df.columns)
-    casts = {f.name: F.col(f.name).cast(f.dataType) for f in schema.fields if f.name in present}
-    return df.withColumns(casts)
-
-
 def require_keys(df: DataFrame, cols: list[str]) -> DataFrame:
     """Drop rows with a null in any key column."""
     return df.dropna(subset=cols)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from veld.functions.text import province
 from veld.functions.time import ntz_literal, whole_seconds
 from veld.operators.dedup import distinct_rows
-from veld.operators.schema import check_schema, mismatch_frame, schema_mismatches
+from veld.operators.schema import check_schema, mismatch_frame, require_keys, schema_mismatches
 from veld.session import table_path, use_utc
 from veld.sources import sinks
 from veld.sources.files import read_csv, read_documents, read_parquet_day
@@ -199,11 +199,11 @@ def cohort_retention(users: DataFrame, orders: DataFrame) -> DataFrame:
     date, without a shopper or from before the cohort month do not count.
     """
     month = lambda c: F.trunc(F.to_date(c), "month")
-    joined = (users.where("user_id IS NOT NULL AND date_joined IS NOT NULL").groupBy("user_id")
+    joined = (require_keys(users, ["user_id", "date_joined"]).groupBy("user_id")
               .agg(month(F.min("date_joined")).alias("cohort_month")))
     sizes = joined.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     # One row per order first, so a shopper with very many orders meets the join aggregated.
-    bought = (orders.where("user_id IS NOT NULL AND date_purchased IS NOT NULL")
+    bought = (require_keys(orders, ["user_id", "date_purchased"])
               .select("user_id", "order_no", month("date_purchased").alias("month")).distinct())
     active = (bought.join(joined, "user_id").where("month >= cohort_month")
               .withColumn("months_since_join", F.months_between("month", "cohort_month").cast("int")))
