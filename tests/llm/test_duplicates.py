@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import random
 import re
 import uuid
 
@@ -88,6 +89,16 @@ def test_many_near_copies_are_linked_through_hubs(spark, monkeypatch):
     assert {r[2] for r in collect(near.near_duplicates(docs(spark, rows), 3, 85))} == {0}
 
 
+def test_texts_that_share_only_common_passages_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near, "LIST_PAIRS", 4)
+    monkeypatch.setattr(near, "HUBS", 1)
+    passages = [sentence(100 + i, 40) for i in range(12)]
+    chosen = [random.Random(i).sample(range(12), 6) for i in range(60)]
+    rows = [(i, " ".join(passages[p] for p in own)) for i, own in enumerate(chosen)]
+    rows += [(100 + i, edited(text, 7, 90)) for i, text in rows]
+    assert collect(near.near_duplicates(docs(spark, rows), 3, 85)) == plain_components(rows, 3, 85)
+
+
 def test_near_duplicates_of_odd_and_empty_tables(spark):
     got = collect(near.near_duplicates(docs(spark, ODD)), "doc_id", "n_shingles", "component_id")
     assert (901, 0, 901) in got and (903, 0, 903) in got and got.count((905, 1, 905)) == 2 and len(got) == len(ODD)

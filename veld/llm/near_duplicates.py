@@ -9,8 +9,11 @@ Texts with equal shingle sets form one class and are compared once.  A class
 looks only into the lists of its rarest values: similar sketches share at least
 ``_shared(k)`` values, so they must meet within the first ``k - shared + 1``.
 In a list of up to ``LIST_PAIRS`` classes all pairs are candidates.  Longer
-lists come from texts copied thousands of times; there each class is paired
-with ``HUBS`` hub classes, so the work grows with the list, not its square.
+lists come from texts or passages copied thousands of times.  There each class
+is first paired with ``HUBS`` hub classes, which links most copies of a text.
+Classes of such a list that are still in different groups are then compared
+across the groups, in lists that are split by further shared values while they
+are long.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from pyspark.sql.window import Window
@@ -68,25 +71,31 @@ def shingle_sets(docs: DataFrame, width: int, full: bool = False) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(lambda batches: _sets(batches, width, full), schema)
 
 
+def _must(similarity: float) -> Column:
+    """How many values the sketch of a set of ``n`` shares with that of any similar set."""
+    return F.when(F.col("n") <= int(SKETCH * similarity), F.ceil(F.col("n") * similarity)).otherwise(
+        _shared(SKETCH, similarity, 5.5))
+
+
 def _lists(classes: DataFrame, similarity: float) -> DataFrame:
     """Inverted-list entries ``(value, class, n, size)`` of each class's rarest retained values."""
-    shared = _shared(SKETCH, similarity, 5.5)
     entries = classes.select("class", "n", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
     common = entries.groupBy("value").count().where("count > 1")
     ranked = entries.join(common, "value").withColumns({
         "rank": F.row_number().over(Window.partitionBy("class").orderBy("count", "value")),
         "common": F.count("*").over(Window.partitionBy("class"))})
-    must = F.when(F.col("n") <= int(SKETCH * similarity), F.ceil(F.col("n") * similarity)).otherwise(shared)
     # The values that no other class has are the rarest and come first, though they need no list.
-    chosen = stage(ranked.where(F.col("rank") + F.col("k") - F.col("common") <= F.col("k") - must + 1)
+    chosen = stage(ranked.where(F.col("rank") + F.col("k") - F.col("common") <= F.col("k") - _must(similarity) + 1)
                    .select("value", "class", "n"), "sketch-lists")
     sizes = chosen.groupBy("value").agg(F.count("*").alias("size")).where("size > 1")
     return chosen.join(sizes, "value")
 
 
-def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
-    """Distinct class pairs ``(a, b)`` whose sketches meet in a list and whose set sizes allow the similarity."""
-    lists = _lists(classes, similarity)
+def candidate_pairs(lists: DataFrame, similarity: float) -> DataFrame:
+    """Distinct class pairs ``(a, b)`` that meet in a short list, or as class and hub in a long one.
+
+    Pairs whose set sizes rule the similarity out are left out.
+    """
     seat = F.when(F.col("size") <= LIST_PAIRS, F.col("class")).otherwise(F.pmod("class", F.lit(HUBS)))
     hubs = lists.groupBy("value", seat.alias("seat")).agg(F.min(F.struct("class", "n")).alias("hub"))
     near = (F.least("n", "hub.n") >= F.greatest("n", "hub.n") * similarity) & (F.col("class") != F.col("hub.class"))
@@ -95,6 +104,66 @@ def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
         F.greatest("class", "hub.class").alias("a"), F.least("class", "hub.class").alias("b")).distinct()
 
 
+def _unsettled(lists: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The classes, with their ``root``, that share a long list with classes of another group."""
+    long = (lists.where(F.col("size") > LIST_PAIRS).join(roots, F.col("class") == F.col("node"), "left")
+            .select("value", "class", F.coalesce("root", "class").alias("root")))
+    mixed = long.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return classes.join(long.join(mixed, "value").select("class", "root").distinct(), "class")
+
+
+def _spread(entries: DataFrame, *keys: str) -> DataFrame:
+    """Size of each list, its largest group (``main``) and the number of classes outside that (``apart``)."""
+    groups = entries.groupBy(*keys, "root").agg(F.count("*").alias("own"))
+    return groups.groupBy(*keys).agg(F.sum("own").alias("size"), F.max_by("root", F.struct("own", "root")).alias("main"),
+                                     (F.sum("own") - F.max("own")).alias("apart"))
+
+
+def _across(lists: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of a list's classes that are in different groups and whose set sizes allow the similarity."""
+    other = lists.select("list", F.struct("class", "n", "root").alias("other"))
+    near = F.least("n", "other.n") >= F.greatest("n", "other.n") * similarity
+    once = (F.col("other.root") == F.col("main")) | (F.col("class") > F.col("other.class"))
+    return (lists.where("root != main").join(other, "list").where((F.col("root") != F.col("other.root")) & near & once)
+            .select(F.greatest("class", "other.class").alias("a"), F.least("class", "other.class").alias("b")))
+
+
+def pairs_across_groups(classes: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of ``classes`` with different ``root`` whose sketches may share enough values.
+
+    All classes start in one list.  A list is split by the values that are
+    rarest in it, by the same rule as the first lists: similar sketches meet in
+    a part.  Parts with more than ``LIST_PAIRS`` classes outside their largest
+    group are split again.  Where the parts would need more comparisons than
+    the list itself, the list is compared whole.
+    """
+    must = _must(similarity)
+    lists = classes.select(F.lit(0).cast("long").alias("list"), "class", "n", "root")
+    lists = stage(lists.join(_spread(lists, "list"), "list").where("apart > 0"), "mixed-lists")
+    found = []
+    while not lists.isEmpty():
+        entries = lists.select("list", "class", "n", "root").join(classes.select("class", "sketch"), "class").select(
+            "list", "class", "n", "root", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
+        # A value that only one group has is shared by no pair in question, so it counts as rarest.
+        rank = F.row_number().over(Window.partitionBy("list", "class").orderBy("apart", "size", "value"))
+        ranked = entries.join(_spread(entries, "list", "value"), ["list", "value"]).withColumn("rank", rank)
+        parts = stage(ranked.where((F.col("rank") <= F.col("k") - must + 1) & (F.col("apart") > 0)).select(
+            F.col("list").alias("whole"), F.xxhash64("list", "value").alias("list"), "class", "n", "root"), "list-parts")
+        spread = stage(_spread(parts, "whole", "list").where("apart > 0"), "part-sizes")
+        work = spread.groupBy("whole").agg(F.sum(F.col("apart") * F.col("size")).alias("work"))
+        split = lists.join(work.withColumnRenamed("whole", "list"), "list", "left")
+        dearer = F.coalesce(F.col("work") >= F.col("apart") * F.col("size"), F.lit(False))
+        found.append(_across(split.where(dearer), similarity))
+        cheaper = split.where(~dearer).select(F.col("list").alias("whole")).distinct()
+        parts = parts.join(spread, ["whole", "list"]).join(cheaper, "whole", "left_semi").drop("whole")
+        found.append(_across(parts.where(F.col("apart") <= LIST_PAIRS), similarity))
+        lists = stage(parts.where(F.col("apart") > LIST_PAIRS), "mixed-lists")
+    pairs = classes.select(F.col("class").alias("a"), F.col("class").alias("b")).limit(0)
+    for more in found:
+        pairs = pairs.unionByName(more)
+    return pairs.distinct()
+
+
 def _estimated(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose union sketch does not rule the similarity out."""
     def side(name: str) -> DataFrame:
@@ -118,6 +187,17 @@ def _verified(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the candidate ``pairs`` whose full shingle sets are similar."""
+    pairs = stage(_estimated(pairs, classes, percent / 100), "candidate-pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select("first_id")
+    texts = docs.select("doc_id", "text").join(needed.distinct(), F.col("doc_id") == F.col("first_id"), "left_semi")
+    whole = stage(shingle_sets(texts, width, full=True).where("class IS NOT NULL").select("class", "shingles")
+                  .dropDuplicates(["class"]), "full-sets")
+    return (pairs.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b")
+            .mapInArrow(lambda batches: _verified(batches, percent), pairs.schema))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents whose shingle sets are at least ``percent`` per cent similar (Jaccard).
 
@@ -133,14 +213,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     worded = sets.where("class IS NOT NULL")
     classes = stage(worded.groupBy("class").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"),
                                                 F.first("shingles").alias("sketch")), "sketch-classes")
-    pairs = stage(_estimated(candidate_pairs(classes, similarity), classes, similarity), "candidate-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select("first_id")
-    texts = docs.select("doc_id", "text").join(needed.distinct(), F.col("doc_id") == F.col("first_id"), "left_semi")
-    whole = stage(shingle_sets(texts, width, full=True).where("class IS NOT NULL").select("class", "shingles")
-                  .dropDuplicates(["class"]), "full-sets")
-    links = (pairs.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b")
-             .mapInArrow(lambda batches: _verified(batches, percent), pairs.schema))
-    roots = connected_components(links)
+    lists = _lists(classes, similarity)
+    roots = connected_components(_links(docs, classes, candidate_pairs(lists, similarity), width, percent))
+    unsettled = stage(_unsettled(lists, classes, roots), "unsettled-classes")
+    if not unsettled.isEmpty():
+        more = _links(docs, classes, pairs_across_groups(unsettled, similarity), width, percent)
+        roots = connected_components(roots.toDF("a", "b").unionByName(more))
     firsts = stage(classes.join(roots, F.col("class") == F.col("node"), "left")
                    .select("class", "first_id", F.coalesce("root", "class").alias("root")), "class-roots")
     smallest = firsts.groupBy("root").agg(F.min("first_id").alias("component_id"))
