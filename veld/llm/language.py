@@ -1,8 +1,8 @@
 """Language identification by character n-gram models.
 
 Each language gets an interpolated Kneser-Ney model of its letters.  Counts of
-all labelled texts come from Spark; the models are sorted arrays of n-gram keys
-with one column of log probabilities per language.  A text has the language
+all labelled texts come from Spark; each language has its own sorted arrays of all
+its n-gram keys and their log probabilities.  A text has the language
 with the lowest cross-entropy per character, and is rejected when even that is
 far above what the language's own texts have.
 """
@@ -23,7 +23,6 @@ from veld.sources.tables import read_table
 
 ORDER = 4  # characters of an n-gram; a key holds 16 bits of each
 UNKNOWN = "und"
-MODEL_CELLS = 8_000_000  # probabilities kept over all languages; the most frequent n-grams stay
 #: A text is rejected when its cross-entropy exceeds the language's mean by this share of it,
 #: and by this many standard errors for the text's length.
 REJECT_SHARE, REJECT_ERRORS = 0.35, 6.0
@@ -82,52 +81,44 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(counts)], names=["lang", "key", "n"])
 
 
-class LanguageModel:
-    """Kneser-Ney models of several languages over shared, sorted n-gram keys."""
+def _suffix(keys: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` characters of each n-gram."""
+    return keys & np.uint64((1 << 16 * order) - 1)
 
-    def __init__(self, langs: list[str], keys: np.ndarray, lang: np.ndarray, counts: np.ndarray):
-        """``counts[i]`` is how often language ``langs[lang[i]]`` has the n-gram ``keys[i]``."""
-        self.langs = langs
-        levels = []
-        known, at = np.unique(keys, return_inverse=True)
-        table = np.zeros((len(known), len(langs)))
-        table[at, lang] = counts
-        levels.append((known, table))
+
+class NgramModel:
+    """Kneser-Ney model of one language over its sorted n-gram keys."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, floor: float):
+        """``counts[i]`` is how often the language has the n-gram ``keys[i]``; any character has the share ``floor``."""
+        self.floor = np.float32(np.log(floor))
+        by_key = np.argsort(keys)
+        levels = [(keys[by_key], counts[by_key])]
         for order in range(ORDER - 1, 0, -1):  # a shorter n-gram counts the different characters before it
-            longer, seen = levels[-1]
-            known, at = np.unique(longer & np.uint64((1 << 16 * order) - 1), return_inverse=True)
-            table = np.zeros((len(known), len(langs)))
-            np.add.at(table, at, seen > 0)
-            levels.append((known, table))
+            levels.append(np.unique(_suffix(levels[-1][0], order), return_counts=True))
         self.keys, self.probability, self.contexts, self.backoff = [], [], [], []
-        self.floor = 1 / (len(levels[-1][0]) + 1)  # any character
-        for order, (known, table) in enumerate(reversed(levels), 1):
-            once, twice = (table == 1).sum(0), (table == 2).sum(0)
-            discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
-            contexts, at = np.unique(known >> np.uint64(16), return_inverse=True)
-            total, types = (np.zeros((len(contexts), len(langs))) for _ in range(2))
-            np.add.at(total, at, table)
-            np.add.at(types, at, table > 0)
-            backoff = np.where(total > 0, discount * types / np.maximum(total, 1), 1.0)
-            if order == 1:
-                shorter = np.full((len(known), len(langs)), self.floor)
-            else:
-                shorter = self.probability[-1][np.searchsorted(self.keys[-1], known & np.uint64((1 << 16 * (order - 1)) - 1))]
+        for order, (known, seen) in enumerate(reversed(levels), 1):
+            once, twice = (seen == 1).sum(), (seen == 2).sum()
+            discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
+            contexts, at, types = np.unique(known >> np.uint64(16), return_inverse=True, return_counts=True)
+            total = np.bincount(at, seen)
+            backoff = discount * types / total
+            shorter = floor if order == 1 else self.probability[-1][np.searchsorted(self.keys[-1], _suffix(known, order - 1))]
             self.keys.append(known)
-            self.probability.append(np.maximum(table - discount, 0) / np.maximum(total[at], 1) + backoff[at] * shorter)
+            self.probability.append(np.maximum(seen - discount, 0) / total[at] + backoff[at] * shorter)
             self.contexts.append(contexts)
             self.backoff.append(backoff)
-        share = levels[0][1] / np.maximum(levels[0][1].sum(0), 1)
+        share = levels[0][1] / levels[0][1].sum()
         cost = -np.log(self.probability[-1])
-        self.mean = (share * cost).sum(0)
-        self.deviation = np.sqrt((share * cost**2).sum(0) - self.mean**2)
+        self.mean = (share * cost).sum()
+        self.deviation = np.sqrt(max((share * cost**2).sum() - self.mean**2, 0))
         self.probability = [np.log(p).astype(np.float32) for p in self.probability]
         self.backoff = [np.log(b).astype(np.float32) for b in self.backoff]
 
-    def _log(self, keys: np.ndarray, order: int) -> np.ndarray:
-        """Log probability of each n-gram's last character in every language."""
+    def log(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
+        """Log probability of each n-gram's last character."""
         if order == 0:
-            return np.full((len(keys), len(self.langs)), np.log(self.floor), np.float32)
+            return np.full(len(keys), self.floor)
         known = self.keys[order - 1]
         at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
         out = self.probability[order - 1][at]
@@ -135,10 +126,23 @@ class LanguageModel:
         if len(new):
             contexts, wanted = self.contexts[order - 1], keys[new] >> np.uint64(16)
             at = np.minimum(np.searchsorted(contexts, wanted), len(contexts) - 1)
-            weight = np.where((contexts[at] == wanted)[:, None], self.backoff[order - 1][at], np.float32(0))
-            out[new] = weight + self._log(keys[new] & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
+            weight = np.where(contexts[at] == wanted, self.backoff[order - 1][at], np.float32(0))
+            out[new] = weight + self.log(_suffix(keys[new], order - 1), order - 1)
         return out
 
+
+class LanguageModel:
+    """The models of several languages."""
+
+    def __init__(self, langs: list[str], keys: np.ndarray, lang: np.ndarray, counts: np.ndarray):
+        """``counts[i]`` is how often language ``langs[lang[i]]`` has the n-gram ``keys[i]``."""
+        self.langs = langs
+        floor = 1 / (len(np.unique(_suffix(keys, 1))) + 1)
+        by_lang = np.argsort(lang, kind="stable")
+        bounds = np.searchsorted(lang[by_lang], np.arange(len(langs) + 1))
+        self.models = [NgramModel(keys[own], counts[own], floor)
+                       for own in (by_lang[start:end] for start, end in zip(bounds[:-1], bounds[1:]))]
+
     def identify(self, text: str | None) -> tuple[str, float, bool]:
         """``(language, score, rejected)`` of a text; ``(UNKNOWN, 0, True)`` if it has no letter.
 
@@ -147,33 +151,34 @@ class LanguageModel:
         """
         cost, length = np.zeros(len(self.langs)), 0
         for keys in _slices(text) if self.langs else ():
-            cost -= self._log(keys, ORDER).sum(0, dtype=np.float64)
+            keys.sort()  # neighbours are looked up faster
+            cost -= [model.log(keys).sum(dtype=np.float64) for model in self.models]
             length += len(keys)
         if not length:
             return UNKNOWN, 0.0, True
         entropy = cost / length
         best = int(entropy.argmin())
         score = 1 / np.exp(np.clip(min(length, 32) * (entropy[best] - entropy), -700, 0)).sum()
-        excess = entropy[best] - self.mean[best]
-        errors = REJECT_ERRORS * self.deviation[best] / np.sqrt(length)
-        rejected = bool(excess > REJECT_SHARE * self.mean[best] + errors)
+        excess = entropy[best] - self.models[best].mean
+        errors = REJECT_ERRORS * self.models[best].deviation / np.sqrt(length)
+        rejected = bool(excess > REJECT_SHARE * self.models[best].mean + errors)
         return self.langs[best], 0.0 if rejected else float(score), rejected
 
 
 def learn(labelled: DataFrame) -> LanguageModel:
     """Models of all languages in ``labelled`` (``text``, ``lang``); null texts and labels are left out.
 
-    Every text is counted.  Only the ``MODEL_CELLS`` bound on kept n-grams
-    limits the model, which goes to the driver and all tasks.
+    Every text is counted and every n-gram kept.  The model goes to the driver and
+    all tasks; it grows with the different n-grams of the languages, not with the texts.
     """
     texts = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     counts = stage(texts.mapInArrow(_counted, "lang string, key long, n long").groupBy("lang", "key")
                    .agg(F.sum("n").alias("n")), "ngram-counts")
     langs = sorted(row[0] for row in counts.select("lang").distinct().collect())
-    kept = counts.orderBy(F.desc("n"), "lang", "key").limit(MODEL_CELLS // max(len(langs), 1)).toPandas()
+    found = counts.toPandas()
     position = {lang: i for i, lang in enumerate(langs)}
-    return LanguageModel(langs, kept["key"].to_numpy(np.int64).view(np.uint64),
-                         kept["lang"].map(position).to_numpy(np.int64), kept["n"].to_numpy(np.float64))
+    return LanguageModel(langs, found["key"].to_numpy(np.int64).view(np.uint64),
+                         found["lang"].map(position).to_numpy(np.int64), found["n"].to_numpy(np.float64))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
