@@ -30,7 +30,7 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+
 MIN_ASSIGNED = 12
 EXAMPLES = 2000  # labelled values that each format learns from
 MIN_EXAMPLES = 20
-EXAMPLE_LENGTH = 256  # longer values are learned from, and scored by, so many leading characters
+EXAMPLE_LENGTH = 256  # longer values are learned from by so many leading characters
 ALPHABET = 68  # characters that a token can have, and its end
 
 _SPAN = StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType()),
@@ -106,7 +106,7 @@ class FormatAutomaton:
 
     def likelihood(self, token: str) -> float:
         """Mean log probability of the characters of ``token``; unseen ones are rare, not impossible."""
-        total, state, token = 0.0, 0, token[:EXAMPLE_LENGTH]
+        total, state = 0.0, 0
         for character in token:
             seen = self.seen[state] if state is not None else {}
             total += math.log((seen.get(character, 0) + 0.01) / (sum(seen.values()) + 0.01 * ALPHABET))
