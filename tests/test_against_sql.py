@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_same, duck, rows_of_spark
-from veld.plans import crm, forex, ledger, profiles, retail, telecom, text, usage_api
+from veld.plans import billing, crm, forex, ledger, profiles, retail, telecom, text, usage_api
 from veld.streaming import crm_apply, crm_topic, decode, summaries, ticks, topics
 
 CASES = {
@@ -56,6 +56,7 @@ CASES = {
     "crm_devices": (crm.latest_devices_job, crm.CURRENT_DEVICES_SQL),
     "crm_flatten": (crm.flatten_job, crm.FLATTENED_ACCOUNTS_SQL),
     "crm_running_balance": (crm.running_balance_job, crm.HOURLY_RUNNING_WAK_BALANCE_SQL),
+    "billing": (billing.billing_job, billing.USAGE_BILLED_TO_HOLDERS_SQL),
     "expense_intake": (ledger.expense_intake_job, ledger.EXPENSE_INTAKE_DECISIONS_SQL),
     "request_intake": (ledger.request_intake_job, ledger.REQUEST_INTAKE_DECISIONS_SQL),
     "settlement": (ledger.payment_settlement_job, ledger.PAYMENT_SETTLEMENT_DECISIONS_SQL),
