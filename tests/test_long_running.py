@@ -38,7 +38,7 @@ def test_replays_and_compaction_change_no_total(spark, scratch):
     assert run(folded, [[0, 1, 2], [7, 3], [1, 8, 9], range(12)], fold_after=(0, 1, 2)) == once
     summaries.compact_summaries(spark, folded)
     summaries.compact_summaries(spark, folded)
-    assert totals(summaries.materialize_summaries(spark, folded)) == once
+    assert totals(summaries.stored_summaries(spark, folded)) == once
     rows = read_folded(spark, f"{folded}/partials", summaries.PARTIAL_SCHEMA)
     assert rows.count() == 3 < read_batches(spark, f"{folded}/partials", summaries.PARTIAL_SCHEMA).count()
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,12 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """128 bits that stand for a row's values in ``columns``; nulls count as values of their own."""
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *reversed(values)).alias("b"))
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row with the smallest ``order`` tuple, columns unchanged.
 

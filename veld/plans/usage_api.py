@@ -164,18 +164,14 @@ def feed_documents(data: DataFrame, voice: DataFrame, msisdn: str | None = None,
         "msisdn", F.lit(start_time or "").alias("start_time"), F.lit(end_time or "").alias("end_time"), "usage")
 
 
-def daily_usage_from_summaries(summaries: DataFrame, msisdn: str | None = None, start_date=None, end_date=None) -> DataFrame:
+def daily_usage_from_summaries(summaries: DataFrame) -> DataFrame:
     """Each subscriber's daily data and call usage with costs, from stored daily summary rows."""
-    rows = summaries
-    for column, value, within in (("msisdn", msisdn, "="), ("event_date", start_date, ">="), ("event_date", end_date, "<=")):
-        if value is not None:
-            rows = rows.where(f"{column} {within} '{value}'")
     is_data = F.col("category") == "data"
     total = F.when(is_data, F.col("total_up_bytes") + F.col("total_down_bytes")).otherwise(F.col("total_duration_sec"))
     entry = F.struct("category", "usage_type", total.alias("total"), F.when(is_data, "bytes").otherwise("seconds").alias("measure"),
                      F.col("total_cost_wak").alias("cost_wak"))
     part = lambda of, value: F.coalesce(F.sum(F.when(of, value)), F.lit(0)).cast("long")
-    return rows.groupBy("msisdn", "event_date").agg(
+    return summaries.groupBy("msisdn", "event_date").agg(
         part(is_data, total).alias("total_bytes"), part(~is_data, total).alias("call_seconds"),
         part(is_data, F.col("total_cost_wak")).alias("data_cost_wak"), part(~is_data, F.col("total_cost_wak")).alias("call_cost_wak"),
         F.sort_array(F.collect_list(entry)).alias("usage"))

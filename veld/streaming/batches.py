@@ -153,6 +153,13 @@ def table_exists(spark: SparkSession, target: str) -> bool:
     return fs.exists(path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on its file system.  Callers pass only what the same run has written."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                       name: str | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Run ``handler`` per micro-batch.
