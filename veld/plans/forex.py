@@ -60,25 +60,38 @@ def ohlc_bars(t: DataFrame, timeframes: dict[str, str] = TIMEFRAMES) -> DataFram
     bars (first open, last close, max high, min low), which is exact because
     every width is a multiple of the finest.
     """
+    return priced_bars(bar_points(t, timeframes))
+
+
+def bar_points(t: DataFrame, timeframes: dict[str, str] = TIMEFRAMES) -> DataFrame:
+    """Bars with the ticks that open and close them (``first``, ``last``), so that they can still be merged."""
     point = F.struct("timestamp", "id", "price")
     widths = sorted(timeframes.items(), key=lambda kv: width_micros(kv[1]))
     finest = widths[0][1]
     priced = t.select("pair_name", "timestamp", "id", mid_price().alias("price"))
     base = priced.groupBy("pair_name", time_bucket("timestamp", finest).alias("bar_time")).agg(
-        F.min(point).alias("__first"), F.max(point).alias("__last"),
+        F.min(point).alias("first"), F.max(point).alias("last"),
         F.max("price").alias("high_price"), F.min("price").alias("low_price"),
     )
     frames = F.explode(F.array(*[F.lit(n) for n, _ in widths]))
     levels = base.select("*", frames.alias("timeframe"))
     bar_time = F.coalesce(*[F.when(F.col("timeframe") == n, time_bucket("bar_time", w)) for n, w in widths])
-    bars = levels.groupBy("pair_name", "timeframe", bar_time.alias("__bar")).agg(
-        F.min("__first").alias("__first"), F.max("__last").alias("__last"),
+    return merge_bars(levels.withColumn("bar_time", bar_time))
+
+
+def merge_bars(parts: DataFrame) -> DataFrame:
+    """One bar for all rows of ``bar_points`` with the same pair, timeframe and time."""
+    return parts.groupBy(*SERIES, "bar_time").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
         F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"),
     )
-    return bars.select(
-        "pair_name", "timeframe", F.col("__bar").alias("bar_time"),
-        F.col("__first.price").alias("open_price"), "high_price", "low_price",
-        F.col("__last.price").alias("close_price"),
+
+
+def priced_bars(points: DataFrame) -> DataFrame:
+    """Rows of ``bar_points`` with their open and close prices."""
+    return points.select(
+        *SERIES, "bar_time", F.col("first.price").alias("open_price"), "high_price", "low_price",
+        F.col("last.price").alias("close_price"),
     )
 
 
@@ -92,39 +105,43 @@ def _half_up_mean(total: Column, n: Column) -> Column:
     return (q.cast("decimal(20,0)") / MICRO).cast("decimal(16,6)")
 
 
-def _chunked(bars: DataFrame, halo: int) -> DataFrame:
+def _chunked(bars: DataFrame, halo: int, series: list[str] = SERIES) -> DataFrame:
     """Bars numbered per series and cut into halo chunks.
 
     Numbering reads the bars twice (span counts, then rows), so the bars are
     checkpointed first; they are far smaller than the ticks they come from.
     """
     work_dir(bars.sparkSession)
-    numbered = number_rows(bars.checkpoint(eager=True), SERIES, ["bar_time"], "bar_time")
+    numbered = number_rows(bars.checkpoint(eager=True), series, ["bar_time"], "bar_time")
     return halo_chunks(numbered, CHUNK_ROWS, halo)
 
 
-def prepared_bars(t: DataFrame, periods: tuple[int, ...] = INDICATOR_PERIODS) -> DataFrame:
+def with_indicators(bars: DataFrame, periods: tuple[int, ...] = INDICATOR_PERIODS, series: list[str] = SERIES) -> DataFrame:
     """Bars with the project's indicators: ``ema_n`` and ``atr_n`` are trailing plain means
-    of open and of ``high - low`` over the current and up to ``n - 1`` preceding bars."""
-    bars = ohlc_bars(t).withColumn("__open_u", _micros(F.col("open_price"))).withColumn(
+    of open and of ``high - low`` over the current and up to ``n - 1`` preceding bars of a series."""
+    bars = bars.withColumn("__open_u", _micros(F.col("open_price"))).withColumn(
         "__range_u", _micros(F.col("high_price") - F.col("low_price"))
     )
-    chunks = _chunked(bars, max(periods) - 1)
-    w = chunk_window(SERIES)
-    cols = []
+    chunks = _chunked(bars, max(periods) - 1, series)
+    w = chunk_window(series)
+    cols = {}
     for n in periods:
         frame = w.rowsBetween(-(n - 1), 0)
         cnt = F.count(F.lit(1)).over(frame)
-        cols.append(_half_up_mean(F.sum("__open_u").over(frame), cnt).alias(f"ema_{n}"))
-        cols.append(_half_up_mean(F.sum("__range_u").over(frame), cnt).alias(f"atr_{n}"))
-    out = chunks.select("*", *cols).where("__home")
-    ordered_cols = [f"ema_{n}" for n in periods] + [f"atr_{n}" for n in periods]
-    return out.select(
-        "pair_name", "timeframe", "bar_time",
-        *[F.col(c).cast("decimal(16,6)").alias(c) for c in ("open_price", "high_price", "low_price", "close_price")],
-        *ordered_cols,
-        F.localtimestamp().alias("ingested_at"),
-    )
+        cols[f"ema_{n}"] = _half_up_mean(F.sum("__open_u").over(frame), cnt)
+        cols[f"atr_{n}"] = _half_up_mean(F.sum("__range_u").over(frame), cnt)
+    return chunks.withColumns(cols).where("__home").drop("__open_u", "__range_u", "__ord", "__chunk", "__home")
+
+
+def bar_table(bars: DataFrame, periods: tuple[int, ...] = INDICATOR_PERIODS) -> DataFrame:
+    """The columns of the prepared forex table, without its write time."""
+    values = ["open_price", "high_price", "low_price", "close_price", *[f"ema_{n}" for n in periods], *[f"atr_{n}" for n in periods]]
+    return bars.select(*SERIES, "bar_time", *[F.col(c).cast("decimal(16,6)").alias(c) for c in values])
+
+
+def prepared_bars(t: DataFrame, periods: tuple[int, ...] = INDICATOR_PERIODS) -> DataFrame:
+    """Bars with indicators (see ``with_indicators``) and the write time."""
+    return bar_table(with_indicators(ohlc_bars(t), periods), periods).withColumn("ingested_at", F.localtimestamp())
 
 
 def _weights(periods: tuple[int, ...]) -> dict[int, float]:

@@ -121,13 +121,15 @@ def tick_topic_ingest_job(spark: SparkSession, base: str, servers: str | None =
     return read_batches(spark, target, RAW_TICK_SCHEMA).select(*RAW_TICK_COLUMNS)
 
 
-TOPIC_TICKS_SQL = r"""
+GOOD_TICK_RECORDS_SQL = r"""
 WITH r AS (SELECT DISTINCT "partition", "offset", try(decode(value)) AS v FROM tick_messages WHERE topic = 'tick-data'),
-j AS (SELECT v::JSON AS j FROM r WHERE json_valid(v) AND json_type(v) = 'OBJECT')
-SELECT CAST(j->>'timestamp' AS TIMESTAMP) AS timestamp, j->>'pair_name' AS pair_name,
+j AS (SELECT "partition", "offset", v::JSON AS j FROM r WHERE json_valid(v) AND json_type(v) = 'OBJECT')
+SELECT "partition", "offset", CAST(j->>'timestamp' AS TIMESTAMP) AS timestamp, j->>'pair_name' AS pair_name,
        CAST(j->>'bid_price' AS DECIMAL(10, 4)) AS bid_price, CAST(j->>'ask_price' AS DECIMAL(10, 4)) AS ask_price,
        CAST(j->>'spread' AS DECIMAL(10, 4)) AS spread
 FROM j WHERE json_type(j, '$.timestamp') = 'VARCHAR' AND json_type(j, '$.pair_name') = 'VARCHAR'
   AND json_type(j, '$.bid_price') IN ('DOUBLE', 'UBIGINT', 'BIGINT') AND json_type(j, '$.ask_price') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
   AND json_type(j, '$.spread') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
 """
+
+TOPIC_TICKS_SQL = f"SELECT timestamp, pair_name, bid_price, ask_price, spread FROM ({GOOD_TICK_RECORDS_SQL})"
