@@ -62,6 +62,7 @@ CASES = {
     "settlement": (ledger.payment_settlement_job, ledger.PAYMENT_SETTLEMENT_DECISIONS_SQL),
     "balances": (ledger.expense_balances_job, ledger.EXPENSE_BALANCES_SQL),
     "person_totals": (ledger.person_totals_job, ledger.PERSON_TOTALS_SQL),
+    "pair_balances": (ledger.pair_balances_job, ledger.PAIR_BALANCES_SQL),
     "request_listing": (ledger.request_listing_job, ledger.REQUEST_LISTING_SQL),
     "cdr_publish": (topics.publish_cdr_job, topics.PUBLISHED_CDR_MESSAGES_SQL),
     "topic_subscribe": (topics.subscribe_job, topics.CDR_TOPIC_RECORDS_SQL),

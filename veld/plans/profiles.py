@@ -126,6 +126,11 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "profile_lines", ["value"])
 
 
+def share_map_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every gender's share of all customer lines in one map, as a report page takes it."""
+    return share_map(split_lines(_lines(spark, base)))
+
+
 def profile_line_parse_job(spark: SparkSession, base: str) -> DataFrame:
     """The customer file's records as five text fields."""
     return parse_lines(_lines(spark, base))

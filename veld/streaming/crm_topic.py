@@ -16,6 +16,7 @@ from veld.session import stream_checkpoint, table_path, use_utc
 from veld.sources import sinks
 from veld.streaming.batches import (
     BATCH_COL,
+    RUN_SCHEMA,
     fold_batches,
     new_records,
     read_batches,
@@ -95,8 +96,9 @@ def topic_apply_job(spark: SparkSession, base: str, servers: str | None = None)
     root = table_path(spark, base, "stream/crm_topic")
     stream = read_topics(spark, TOPICS, base, servers, table="crm_messages")
     run_until_drained(stream, lambda df, bid: apply_batch(df, bid, root), stream_checkpoint(spark, root))
-    last = read_batches(spark, f"{root}/_offsets").agg(F.max(BATCH_COL)).first()[0]
-    fold_batches(spark, f"{root}/events", EVENT_SCHEMA, deciding_events, last)
+    last = read_batches(spark, f"{root}/_offsets", RUN_SCHEMA).agg(F.max(BATCH_COL)).first()[0]
+    if last is not None:  # the topics have had a record
+        fold_batches(spark, f"{root}/events", EVENT_SCHEMA, deciding_events, last)
     rows = current_rows(read_folded(spark, f"{root}/events", EVENT_SCHEMA))
     for table, image in IMAGES.items():
         own = [KEY_OF[table], *[f.name for f in image.fields if f.name != KEY_OF[table]]]
