@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_same, duck, rows_of_spark
-from veld.plans import billing, crm, forex, ledger, profiles, retail, telecom, text, usage_api
+from veld.plans import billing, crm, forex, ledger, profiles, reach, retail, telecom, text, usage_api
 from veld.streaming import crm_apply, crm_topic, decode, summaries, ticks, topics
 
 CASES = {
@@ -42,6 +42,7 @@ CASES = {
     "api_document": (usage_api.usage_api_document_job, usage_api.DAILY_USAGE_DOCUMENT_SQL),
     "api_feed_document": (usage_api.feed_documents_job, usage_api.USAGE_FEED_DOCUMENT_SQL),
     "live_daily_usage": (summaries.live_daily_usage_job, summaries.LIVE_DAILY_USAGE_SQL),
+    "tower_reach": (reach.tower_reach_job, reach.TOWER_REACH_SQL),
     "tower_load": (telecom.tower_load_job, telecom.TOWER_LOAD_SQL),
     "topic_ticks": (lambda spark, base: ticks.tick_topic_ingest_job(spark, base).drop("id", "ingested_at"), ticks.TOPIC_TICKS_SQL),
     "api_filter": (usage_api.usage_filter_job, usage_api.CALLS_OF_ONE_SUBSCRIBER_IN_DATES_SQL),
