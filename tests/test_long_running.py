@@ -5,8 +5,8 @@ import datetime as dt
 import pytest
 
 from veld.plans import crm, forex, ledger
-from veld.streaming import crm_apply, ingest, summaries, ticks, topics
-from veld.streaming.batches import fold_batches, read_batches, read_folded
+from veld.streaming import batches, crm_apply, ingest, summaries, ticks, topics
+from veld.streaming.batches import fold_batches, read_batches, read_folded, table_exists
 from veld.streaming.decode import classify
 
 RECORD = "topic string, partition int, offset long, value binary, timestamp timestamp_ntz"
@@ -24,8 +24,8 @@ def totals(df):
 
 
 def test_replays_and_compaction_change_no_total(spark, scratch):
-    def run(root, batches, fold_after=()):
-        for batch_id, offsets in enumerate(batches):
+    def run(root, splits, fold_after=()):
+        for batch_id, offsets in enumerate(splits):
             records = classify(spark.createDataFrame([message(o, 10**9 + o) for o in offsets], RECORD))
             summaries.summary_batch(records, batch_id, root)
             if batch_id in fold_after:
@@ -53,6 +53,39 @@ def test_a_fold_leaves_later_batches_apart(spark, scratch):
     assert sorted(r.event_count for r in read_folded(spark, target, schema).collect()) == [3, 3, 4]
 
 
+def test_window_counts_and_file_names_fold_without_a_change(spark, scratch, monkeypatch):
+    results = []
+    for every in (1000, 2):
+        monkeypatch.setattr(batches, "FOLD_EVERY", every)
+        counts, files = f"{scratch}/counts-{every}", f"{scratch}/files-{every}"
+        for batch_id in range(5):
+            rows = [(dt.datetime(2026, 3, 1, 0, minute % 3), "video") for minute in range(batch_id + 1)]
+            summaries.window_counts_batch(spark.createDataFrame(rows, "event_datetime timestamp_ntz, data_type string"), batch_id, counts, "1 minute")
+            drops = [("27", f"drop{n}", f"/{n}", None) for n in {batch_id, batch_id // 2}]  # the second one has landed before
+            batch = spark.createDataFrame(drops, f"msisdn string, file_name string, __path string, {ingest.BAD_LINE} string")
+            ingest.ingest_batch(batch, batch_id, files, "ingested_at")
+        assert table_exists(spark, f"{counts}/_folded") == table_exists(spark, f"{files}/_files/_folded") == (every == 2)
+        stored = read_folded(spark, counts, summaries.WINDOW_PARTIAL_SCHEMA)
+        results.append((sorted(map(tuple, summaries.windowed_counts(stored).collect())), sorted(r.file_name for r in spark.read.parquet(files).collect())))
+    assert results[0] == results[1] and results[0][1] == [f"drop{n}" for n in range(5)]
+
+
+def test_offset_runs_join_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr(batches, "CHUNK", 4)
+    offsets = [*range(1, 14), 20, 21, 21, 30]
+    records = spark.createDataFrame([("t", 0, o) for o in offsets] + [("t", 1, 5)], "topic string, partition int, offset long")
+    assert sorted(map(tuple, batches.offset_runs(records).collect())) == [("t", 0, 1, 13), ("t", 0, 20, 21), ("t", 0, 30, 30), ("t", 1, 5, 5)]
+
+
+def test_each_file_goes_to_the_broker_once(spark, scratch, monkeypatch):
+    sent = []
+    monkeypatch.setattr(topics, "publish", lambda messages, target=None, servers=None: sent.append(messages.count()))
+    rows = spark.createDataFrame([("f1", 1), ("f1", 1), ("f1", 2), ("f2", 3), ("f3", 4)], "file_name string, n int")
+    for landed in (rows.where("n < 4"), rows, rows):
+        topics.publish_new_files(landed, "cdr_data", (), f"{scratch}/sent", "broker:9092")
+    assert sent == [3, 1, 0]
+
+
 def test_archive_ids_do_not_depend_on_batches(spark, scratch):
     records = [message(o, topic=t, partition=p) for o in (0, 5) for t, p in (("a", 0), ("b", 3), ("c", 5000), ("a", 1))]
 

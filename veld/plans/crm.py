@@ -311,7 +311,10 @@ def latest_addresses_job(spark: SparkSession, base: str) -> DataFrame:
 def latest_devices_job(spark: SparkSession, base: str) -> DataFrame:
     """Writes the current devices table."""
     use_utc(spark)
-    return _write_and_read(spark, current_devices(changes(spark, base)), table_path(spark, base, "crm/devices"))
+    work_dir(spark)
+    # Images and owners come from different events, so the devices' part of the log is kept and the log itself read once.
+    events = changes(spark, base).where("source_table = 'devices'").select("lsn", "source_table", "op", "key_id", "after")
+    return _write_and_read(spark, current_devices(events.checkpoint()), table_path(spark, base, "crm/devices"))
 
 
 def flatten_job(spark: SparkSession, base: str) -> DataFrame:

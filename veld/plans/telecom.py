@@ -166,9 +166,9 @@ def tower_load(data: DataFrame, voice: DataFrame) -> DataFrame:
     """Per tower and hour: traffic, distinct subscribers and arrivals from another tower.
 
     An event is an arrival when its subscriber's previous event was at another
-    tower.  Within an hour that is the row before; the first event of an hour
-    looks at the last tower of the subscriber's hour before, so no subscriber's
-    history is one task.
+    tower.  Within five minutes that is the row before; the first event of a
+    five-minute bucket looks at the last tower of the subscriber's bucket before,
+    so no subscriber's history is one task.
     """
     d = distinct_rows(data).select(
         "msisdn", "tower_id", F.col("event_datetime").alias("ts"), F.lit(1).alias("is_data"),
@@ -176,12 +176,13 @@ def tower_load(data: DataFrame, voice: DataFrame) -> DataFrame:
     v = distinct_rows(voice).select(
         "msisdn", "tower_id", F.col("start_time").alias("ts"), F.lit(0).alias("is_data"),
         F.coalesce("call_duration_sec", F.lit(0)).cast("long").alias("amount"))
-    events = d.unionByName(v).where("tower_id IS NOT NULL AND ts IS NOT NULL").withColumn("hour_start", hour_start("ts"))
+    events = d.unionByName(v).where("tower_id IS NOT NULL AND ts IS NOT NULL").withColumns(
+        {"hour_start": hour_start("ts"), "bucket": time_bucket("ts", "5 minutes")})
     known = events.where("msisdn IS NOT NULL")
-    hours = known.groupBy("msisdn", "hour_start").agg(F.max(F.struct("ts", "tower_id"))["tower_id"].alias("last_tower"))
-    before = hours.withColumn("came_from", F.lag("last_tower").over(Window.partitionBy("msisdn").orderBy("hour_start")))
-    own = Window.partitionBy("msisdn", "hour_start").orderBy("ts", "tower_id")
-    moved = known.join(before.drop("last_tower"), ["msisdn", "hour_start"]).withColumn(
+    last = known.groupBy("msisdn", "bucket").agg(F.max(F.struct("ts", "tower_id"))["tower_id"].alias("last_tower"))
+    before = last.withColumn("came_from", F.lag("last_tower").over(Window.partitionBy("msisdn").orderBy("bucket")))
+    own = Window.partitionBy("msisdn", "bucket").orderBy("ts", "tower_id")
+    moved = known.join(before.drop("last_tower"), ["msisdn", "bucket"]).withColumn(
         "previous", F.coalesce(F.lag("tower_id").over(own), "came_from"))
     both = moved.drop("came_from").unionByName(events.where("msisdn IS NULL").withColumn("previous", F.lit(None).cast("int")))
     count = lambda condition: F.coalesce(F.count_if(condition), F.lit(0)).alias

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COL = "_batch"
 FOLD_COL = "_upto"
+FOLD_EVERY = 100  # batches after which a stream consolidates what it has stored
 
 
 MAX_FILES_PER_TRIGGER = 1000
@@ -85,6 +86,13 @@ def fold_batches(spark: SparkSession, target: str, schema: T.StructType, merge:
     )
 
 
+def fold_at_times(spark: SparkSession, target: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame],
+                  batch_id: int) -> None:
+    """``fold_batches`` up to this batch, after every ``FOLD_EVERY``-th."""
+    if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+        fold_batches(spark, target, schema, merge, batch_id)
+
+
 def read_folded(spark: SparkSession, target: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """The newest consolidated table with the batches after it (optionally only up to ``before``)."""
     names, folds, last = [f.name for f in schema.fields], f"{target}/_folded", None
@@ -102,6 +110,8 @@ def read_folded(spark: SparkSession, target: str, schema: T.StructType, before:
 
 # ------------------------------------------------------- records seen before
 
+CHUNK = 50_000  # offsets
+
 RUN_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -112,13 +122,21 @@ RUN_SCHEMA = T.StructType(
 )
 
 
-def merge_runs(runs: DataFrame) -> DataFrame:
-    """Runs of offsets with those joined that overlap or follow each other."""
-    own = Window.partitionBy("topic", "partition").orderBy("first", "last")
+def merge_runs(runs: DataFrame, *chunk: str) -> DataFrame:
+    """Runs of offsets with those joined that overlap or follow each other (optionally only within a ``chunk``)."""
+    keys = ["topic", "partition", *chunk]
+    own = Window.partitionBy(*keys).orderBy("first", "last")
     reached = F.max("last").over(own.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("first") <= reached + 1, 0).otherwise(1)
     grouped = runs.withColumn("opens", opens).withColumn("run", F.sum("opens").over(own))
-    return grouped.groupBy("topic", "partition", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+    return grouped.groupBy(*keys, "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).select(
+        "topic", "partition", "first", "last")
+
+
+def offset_runs(records: DataFrame) -> DataFrame:
+    """The offsets of records as runs, found chunk by chunk first, so that one topic partition is not one task."""
+    offsets = records.select("topic", "partition", F.col("offset").alias("first"), F.col("offset").alias("last"))
+    return merge_runs(merge_runs(offsets.withColumn("chunk", F.floor(F.col("first") / CHUNK)), "chunk"))
 
 
 def new_records(batch: DataFrame, batch_id: int, target: str) -> DataFrame:
@@ -136,8 +154,7 @@ def new_records(batch: DataFrame, batch_id: int, target: str) -> DataFrame:
 
 def remember_records(records: DataFrame, batch_id: int, target: str) -> None:
     """Store the offsets of a batch's records for ``new_records``."""
-    runs = merge_runs(records.select("topic", "partition", F.col("offset").alias("first"), F.col("offset").alias("last")))
-    write_batch(runs, f"{target}/_offsets", batch_id)
+    write_batch(offset_runs(records), f"{target}/_offsets", batch_id)
 
 
 def fold_records(spark: SparkSession, target: str, upto: int) -> None:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from veld.functions.time import ntz_literal
 from veld.session import stream_checkpoint
-from veld.streaming.batches import BATCH_COL, read_batches, run_until_drained, write_batch
+from veld.streaming.batches import BATCH_COL, fold_at_times, read_batches, read_folded, run_until_drained, write_batch
 from veld.streaming.topics import publish, text_messages
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -97,7 +97,7 @@ def _new_files(batch: DataFrame, batch_id: int, target: str, keep: Callable[[Dat
     try:
         # One landing per file name within the batch, and none whose name was seen before.
         landings = batch.groupBy("file_name").agg(F.min("__path").alias("__path"))
-        seen = read_batches(batch.sparkSession, f"{target}/_files", REGISTRY_SCHEMA, before=batch_id).select("file_name")
+        seen = read_folded(batch.sparkSession, f"{target}/_files", REGISTRY_SCHEMA, before=batch_id)
         fresh = landings.join(seen, "file_name", "left_anti").persist()
         rows = batch.join(fresh, ["file_name", "__path"], "left_semi")
         bad = rows.where(F.col(BAD_LINE).isNotNull()).select("file_name", F.col(BAD_LINE).alias("line"))
@@ -105,6 +105,7 @@ def _new_files(batch: DataFrame, batch_id: int, target: str, keep: Callable[[Dat
         cols = [c for c in batch.columns if c not in ("file_name", "__path", BAD_LINE)]
         store(keep(rows.where(F.col(BAD_LINE).isNull()).select(*cols, "file_name")))
         write_batch(fresh.select("file_name"), f"{target}/_files", batch_id)
+        fold_at_times(batch.sparkSession, f"{target}/_files", REGISTRY_SCHEMA, DataFrame.distinct, batch_id)
         fresh.unpersist()
     finally:
         batch.unpersist()

@@ -156,14 +156,36 @@ def publish(messages: DataFrame, target: str | None = None, servers: str | None
         messages.write.mode("overwrite").parquet(target)
 
 
+PUBLISHED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+
+
+def publish_new_files(rows: DataFrame, topic: str, time_cols: tuple[str, ...], registry: str, servers: str) -> None:
+    """Send the rows of drop files that no earlier run has sent to Kafka, and remember their names."""
+    spark = rows.sparkSession
+    sent = read_batches(spark, registry, PUBLISHED_SCHEMA)
+    run = sent.agg(F.coalesce(F.max(BATCH_COL) + 1, F.lit(0))).first()[0]
+    work_dir(spark)
+    new = rows.select("file_name").distinct().join(sent, "file_name", "left_anti").checkpoint()
+    publish(cdr_messages(rows.join(new, "file_name", "left_semi"), topic, time_cols), servers=servers)
+    write_batch(new, registry, run)
+
+
 def publish_cdr_job(spark: SparkSession, base: str, servers: str | None = None) -> DataFrame:
-    """Publishes every distinct landed CDR row to its topic; returns the messages."""
-    data = cdr_messages(read_table(spark, base, "cdr_data"), "cdr_data", ("event_datetime",))
-    voice = cdr_messages(read_table(spark, base, "cdr_voice"), "cdr_voice", ("start_time",))
-    messages = data.unionByName(voice)
+    """Publishes every distinct landed CDR row to its topic; returns the messages.
+
+    Kafka gets each drop file once, however often the job runs.  Offline, the
+    topic is a table that each run replaces.
+    """
+    landed = {"cdr_data": "event_datetime", "cdr_voice": "start_time"}
     target = table_path(spark, base, "topics/published_cdr")
-    publish(messages, target, servers)
-    return messages if servers else spark.read.parquet(target)
+    messages = [cdr_messages(read_table(spark, base, topic), topic, (time,)) for topic, time in landed.items()]
+    both = messages[0].unionByName(messages[1])
+    if servers:
+        for topic, time in landed.items():
+            publish_new_files(read_table(spark, base, topic), topic, (time,), f"{target}_files/{topic}", servers)
+        return both
+    publish(both, target)
+    return spark.read.parquet(target)
 
 
 # ------------------------------------------------- reference SQL (DuckDB)
