@@ -34,6 +34,22 @@ def test_later_batches_meet_the_index(spark):
     assert again.add(docs(spark, [])).count() == 0
 
 
+def test_a_batch_added_again_gets_the_same_decisions(spark):
+    index, batch = new_index(spark), docs(spark, [(5, "same text"), (6, "other"), (7, "same  text"), (None, "none")])
+    first = collect(index.add(batch), "doc_id", "keep_id", "kept")
+    assert collect(index.add(batch), "doc_id", "keep_id", "kept") == first
+    assert collect(keep_first(batch, index), "doc_id") == [(None,), (6,), (7,)]
+
+
+def test_an_index_keeps_its_buckets(spark):
+    index = new_index(spark)
+    index.add(docs(spark, [(i, f"text {i}") for i in range(50)]))
+    spark.sql(f"DROP TABLE {index.table}")  # as in another session; the files stay
+    again = DigestIndex(spark, index.path, buckets=7)
+    assert again.buckets == 4
+    assert again.add(docs(spark, [(100 + i, f"text {i}") for i in range(50)])).where("kept").count() == 0
+
+
 def test_keep_first_returns_whole_rows_once(spark):
     table = docs(spark, [*ODD, (1, "one"), (2, "two")])
     kept = keep_first(table, new_index(spark))

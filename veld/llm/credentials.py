@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from veld.llm.staging import stage
+from veld.llm.staging import share, shared, stage
 from veld.llm.words import small_batches
 from veld.sources.tables import read_table
 
@@ -122,9 +122,11 @@ def find_spans(text: str) -> list[tuple[str, int, int, str]]:
     found += [("access", *m.span(), m[0]) for m in ACCESS.finditer(text)] if "AKIA" in text else []
     found += [("hex", *m.span(), m[0]) for m in HEX.finditer(text)]
     if re.search("[0-9]", text):
-        known = sorted((start, end) for _, start, end, _ in found)
-        for m in CANDIDATE.finditer(text):
-            if not any(start < m.end() and m.start() < end for start, end in known):
+        known, at, reached = sorted((start, end) for _, start, end, _ in found), 0, 0
+        for m in CANDIDATE.finditer(text):  # both are in order, so one pass finds what overlaps
+            while at < len(known) and known[at][0] < m.end():
+                reached, at = max(reached, known[at][1]), at + 1
+            if reached <= m.start():
                 found.append(("format", *m.span(), m[0]))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -164,12 +166,13 @@ def find_credentials(docs: DataFrame) -> DataFrame:
     """
     schema = StructType([docs.schema["doc_id"], StructField("spans", ArrayType(_SPAN))])
     found = stage(docs.select("doc_id", "text").mapInArrow(_scan, schema), "credential-candidates")
-    formats = docs.sparkSession.sparkContext.broadcast(learn_formats(found.select(F.inline("spans"))))
+    formats = share(docs.sparkSession, learn_formats(found.select(F.inline("spans"))))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared(formats)
         for batch in batches:
             spans = [[s for s in row if s["kind"] != "format" or any(
-                automaton.likelihood(s["value"]) >= limit for automaton, limit in formats.value)]
+                automaton.likelihood(s["value"]) >= limit for automaton, limit in known)]
                 for row in batch.column("spans").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, batch.column("spans").type)],
                                              names=["doc_id", "spans"])

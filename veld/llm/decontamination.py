@@ -17,12 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from veld.llm.staging import stage
+from veld.llm.staging import share, shared, stage
 from veld.llm.words import LETTERS_AND_DIGITS, hash_words, mix, shingles, small_batches
 from veld.sources.tables import read_table
 
@@ -107,13 +106,13 @@ class Windows:
 
 def _count(docs: DataFrame, vocabulary: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
     """How often each shingle of a block occurs in all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {w: np.zeros(len(v), np.int64) for w, v in shared.value.items()}
+        totals = {w: np.zeros(len(v), np.int64) for w, v in sent.value.items()}
         for batch in small_batches(batches, "text"):
             words, _ = hash_words(batch.column("text"), LETTERS_AND_DIGITS)
-            for w, known in shared.value.items():
+            for w, known in sent.value.items():
                 if len(words) >= w:
                     seen = shingles(words, w)
                     at = np.minimum(np.searchsorted(known, seen), len(known) - 1)
@@ -128,7 +127,7 @@ def _count(docs: DataFrame, vocabulary: dict[int, np.ndarray]) -> dict[int, np.n
     counts = {w: np.zeros(len(v), np.int64) for w, v in vocabulary.items()}
     for w, part in sums.groupby("width"):
         counts[w][part["at"].to_numpy()] = part["n"].to_numpy()
-    shared.unpersist()
+    sent.unpersist()
     return counts
 
 
@@ -191,8 +190,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                          StructField("spans", ArrayType(_SPAN)), StructField("items", ArrayType(StringType()))])
     blocks = 0
     for windows in benchmark_blocks(docs, benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(windows)
-        part = docs.select("doc_id", "text").mapInArrow(lambda batches, shared=shared: _hits(batches, shared.value), schema)
+        sent = share(docs.sparkSession, windows)
+        part = docs.select("doc_id", "text").mapInArrow(lambda batches, sent=sent: _hits(batches, shared(sent)), schema)
         found = part if blocks == 0 else found.unionByName(part)
         blocks += 1
     # Every block returns every row once; rows repeated whole come back as often as they came.
@@ -205,17 +204,17 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which no benchmark item occurs."""
-    def clean(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    def clean(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words, bounds = hash_words(batch.column("text"), LETTERS_AND_DIGITS)
-            start, _ = shared.value.find(words, bounds)
+            start, _ = windows.find(words, bounds)
             hit = np.zeros(batch.num_rows, bool)
             hit[np.searchsorted(bounds, start, "right") - 1] = True
             yield batch.filter(pa.array(~hit))
 
     for windows in benchmark_blocks(docs, benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(windows)
-        docs = stage(docs.mapInArrow(lambda batches, shared=shared: clean(batches, shared), docs.schema), "clean")
+        sent = share(docs.sparkSession, windows)
+        docs = stage(docs.mapInArrow(lambda batches, sent=sent: clean(batches, shared(sent)), docs.schema), "clean")
     return docs
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from veld.llm.staging import new_folder, stage
 from veld.sources.tables import read_table
+from veld.streaming.batches import table_exists
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -27,11 +28,17 @@ def text_digest(text: F.Column) -> F.Column:
 class DigestIndex:
     """Digests of all texts seen so far, with the document that stands for each.
 
-    ``path`` is the index's folder; an existing index there is opened.  Size
-    ``buckets`` so that one bucket of digests fits a task.
+    ``path`` is the index's folder; an existing index there is opened with the
+    number of buckets that it was made with.  Size ``buckets`` so that one bucket
+    of digests fits a task.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64, id_type: str = "bigint"):
+        layout = f"{path}/_layout"  # readers of the index skip it
+        if table_exists(spark, layout):
+            buckets = spark.read.parquet(layout).first()["buckets"]
+        else:
+            spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(layout)
         self.spark, self.path, self.buckets = spark, path, buckets
         self.table = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest STRING, keep_id {id_type}) USING parquet "
@@ -42,7 +49,8 @@ class DigestIndex:
 
         Columns: doc_id, text_sha256, keep_id, group_size (rows of this batch
         with the text), kept.  A text known from an earlier batch keeps its
-        earlier document.  Within a batch the row with the most code points
+        earlier document, so a batch that is added again, say after a crash, gets
+        the decisions that it had.  Within a batch the row with the most code points
         stays, then the smallest ``doc_id`` (null last).  Rows repeated whole
         get the same decision.  An empty batch changes nothing.
         """
@@ -59,16 +67,15 @@ class DigestIndex:
          .write.insertInto(self.table))
         return rows.join(decided, "digest").select(
             "doc_id", F.col("digest").alias("text_sha256"), "keep_id", "group_size",
-            (F.col("new") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"))
+            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
 
 
 def keep_first(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """The rows of ``docs`` whose text is new to ``index``, one per text, with all their columns."""
-    kept = index.add(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    marked = docs.withColumn("_digest", text_digest(F.col("text")))
-    chosen = marked.join(kept.distinct().withColumnRenamed("_digest", "_kept"),
-                         F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_kept")), "left_semi")
-    return chosen.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    """The rows of ``docs`` that stand for their text in ``index``, one per text, with all their columns."""
+    kept = index.add(docs).where("kept").select(F.col("text_sha256").alias("_digest"), F.col("doc_id").alias("_id")).distinct()
+    # Texts are dealt by digest alone, for the join and for removing repeated rows.
+    chosen = docs.withColumn("_digest", text_digest(F.col("text"))).join(kept, "_digest").where(F.col("doc_id").eqNullSafe(F.col("_id")))
+    return chosen.dropDuplicates(["_digest"]).select(*docs.columns)
 
 
 def exact_duplicates_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from veld.llm.staging import stage
+from veld.llm.staging import share, shared, stage
 from veld.llm.words import small_batches
 from veld.sources.tables import read_table
 
@@ -188,11 +188,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     added = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())]
     docs = docs.drop(*(field.name for field in added))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    sent = share(docs.sparkSession, model)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared(sent)
         for batch in batches:
-            rows = [shared.value.identify(text.as_py()) for text in batch.column("text")]
+            rows = [model.identify(text.as_py()) for text in batch.column("text")]
             columns = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.bool_()))), *batch.columns],

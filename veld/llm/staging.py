@@ -1,9 +1,12 @@
-"""Intermediate tables in the folder that the driver and all executors share."""
+"""Intermediate tables and models that the driver and all executors share."""
 
 from __future__ import annotations
 
+import pickle
 import uuid
+from typing import Any
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from veld.session import work_dir
@@ -19,3 +22,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def share(spark: SparkSession, model: Any) -> Broadcast:
+    """Broadcast an object of this package's classes to executors that need not have the package; see ``shared``."""
+    return spark.sparkContext.broadcast(cloudpickle.dumps(model))
+
+
+def shared(sent: Broadcast) -> Any:
+    """The object that ``share`` has sent; tasks call it once."""
+    return pickle.loads(sent.value)
