@@ -8,12 +8,13 @@ and drops most candidates, and the full shingle sets decide.
 Texts with equal shingle sets form one class and are compared once.  A class
 looks only into the lists of its rarest values: similar sketches share at least
 ``_shared(k)`` values, so they must meet within the first ``k - shared + 1``.
-In a list of up to ``LIST_PAIRS`` classes all pairs are candidates.  Longer
-lists come from texts or passages copied thousands of times.  There each class
-is first paired with ``HUBS`` hub classes, which links most copies of a text.
-Classes of such a list that are still in different groups are then compared
-across the groups, in lists that are split by further shared values while they
-are long.
+In every list each class is first paired with a hub, which links most copies of a
+text.  In a list of up to ``LIST_PAIRS`` classes, all pairs that are still in
+different groups are candidates then.  Longer lists come from texts or passages
+copied thousands of times.  What is in different groups there is compared with
+one pivot, the class of the list with the fewest values of its own.  How much of the pivot a text has, and
+how much else it shares with any text beside the pivot, bounds its similarity to
+all others, so only pairs that the bound allows are compared.  No pair is left out.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from veld.sources.tables import read_table
 SKETCH = 64
 LIST_PAIRS = 256
 HUBS = 16
+SENT_IDS = 2_000_000  # ids of texts to look at again that are broadcast at most; more are joined by a shuffle
+PARTS = 64  # of the hash range, by which lacking shingles are counted; a power of two
 
 
 def _shared(k: int, similarity: float, sigmas: float) -> int:
@@ -78,7 +81,11 @@ def _must(similarity: float) -> Column:
 
 
 def _lists(classes: DataFrame, similarity: float) -> DataFrame:
-    """Inverted-list entries ``(value, class, n, size)`` of each class's rarest retained values."""
+    """Inverted-list entries of each class's rarest retained values.
+
+    Columns: value, class, n, own (retained values that no other class has) and
+    size (of the list).
+    """
     entries = classes.select("class", "n", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
     common = entries.groupBy("value").count().where("count > 1")
     ranked = entries.join(common, "value").withColumns({
@@ -86,82 +93,103 @@ def _lists(classes: DataFrame, similarity: float) -> DataFrame:
         "common": F.count("*").over(Window.partitionBy("class"))})
     # The values that no other class has are the rarest and come first, though they need no list.
     chosen = stage(ranked.where(F.col("rank") + F.col("k") - F.col("common") <= F.col("k") - _must(similarity) + 1)
-                   .select("value", "class", "n"), "sketch-lists")
+                   .select("value", "class", "n", (F.col("k") - F.col("common")).alias("own")), "sketch-lists")
     sizes = chosen.groupBy("value").agg(F.count("*").alias("size")).where("size > 1")
     return chosen.join(sizes, "value")
 
 
-def candidate_pairs(lists: DataFrame, similarity: float) -> DataFrame:
-    """Distinct class pairs ``(a, b)`` that meet in a short list, or as class and hub in a long one.
+def hub_pairs(lists: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of each class with the hub of its list, or with one of the hubs of a long list.
 
-    Pairs whose set sizes rule the similarity out are left out.
+    A hub is the class with the fewest values of its own, so all copies of a text
+    tend to meet the same one.  Pairs whose set sizes rule the similarity out are
+    left out.
     """
-    seat = F.when(F.col("size") <= LIST_PAIRS, F.col("class")).otherwise(F.pmod("class", F.lit(HUBS)))
-    hubs = lists.groupBy("value", seat.alias("seat")).agg(F.min(F.struct("class", "n")).alias("hub"))
+    seat = F.when(F.col("size") <= LIST_PAIRS, F.lit(0)).otherwise(F.pmod("class", F.lit(HUBS)))
+    hubs = lists.groupBy("value", seat.alias("seat")).agg(F.min(F.struct("own", "class", "n")).alias("hub"))
     near = (F.least("n", "hub.n") >= F.greatest("n", "hub.n") * similarity) & (F.col("class") != F.col("hub.class"))
-    once = (F.col("size") > LIST_PAIRS) | (F.col("class") > F.col("hub.class"))
-    return lists.join(hubs.select("value", "hub"), "value").where(near & once).select(
+    return lists.join(hubs.select("value", "hub"), "value").where(near).select(
         F.greatest("class", "hub.class").alias("a"), F.least("class", "hub.class").alias("b")).distinct()
 
 
-def _unsettled(lists: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
-    """The classes, with their ``root``, that share a long list with classes of another group."""
+def pairs_across_groups(lists: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs ``(a, b)`` that meet in a short list and are in different groups still."""
+    short = (lists.where(F.col("size") <= LIST_PAIRS).join(roots, F.col("class") == F.col("node"), "left")
+             .select("value", "class", "n", F.coalesce("root", "class").alias("root")))
+    mixed = short.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    left = short.join(mixed.select("value"), "value")
+    other = left.select("value", F.struct("class", "n", "root").alias("other"))
+    near = F.least("n", "other.n") >= F.greatest("n", "other.n") * similarity
+    return left.join(other, "value").where(near & (F.col("root") < F.col("other.root"))).select(
+        F.greatest("class", "other.class").alias("a"), F.least("class", "other.class").alias("b")).distinct()
+
+
+def _with_pivots(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(pivot, class, n, root)`` for the long lists that hold several groups; every class of a list meets its pivot."""
     long = (lists.where(F.col("size") > LIST_PAIRS).join(roots, F.col("class") == F.col("node"), "left")
-            .select("value", "class", F.coalesce("root", "class").alias("root")))
-    mixed = long.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return classes.join(long.join(mixed, "value").select("class", "root").distinct(), "class")
+            .select("value", "class", "n", "own", F.coalesce("root", "class").alias("root")))
+    mixed = long.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                      F.min(F.struct("own", "class"))["class"].alias("pivot")).where("low < high")
+    return long.join(mixed.select("value", "pivot"), "value").select("pivot", "class", "n", "root").distinct()
 
 
-def _spread(entries: DataFrame, *keys: str) -> DataFrame:
-    """Size of each list, its largest group (``main``) and the number of classes outside that (``apart``)."""
-    groups = entries.groupBy(*keys, "root").agg(F.count("*").alias("own"))
-    return groups.groupBy(*keys).agg(F.sum("own").alias("size"), F.max_by("root", F.struct("own", "root")).alias("main"),
-                                     (F.sum("own") - F.max("own")).alias("apart"))
+def _beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What a class has beside its pivot, and how many of the pivot's shingles it lacks, by part of the hash range."""
+    for batch in batches:
+        missing, extra = [], []
+        for i in range(batch.num_rows):
+            own, pivot = (np.asarray(batch.column(name)[i].values) for name in ("set_a", "set_b"))
+            extra.append(np.setdiff1d(own, pivot, assume_unique=True))
+            missing.append(np.bincount(np.setdiff1d(pivot, own, assume_unique=True) & (PARTS - 1), minlength=PARTS))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("pivot"), batch.column("class"), batch.column("n"), batch.column("root"),
+             pa.array(missing, pa.list_(pa.int32())), pa.array(extra, pa.list_(pa.int64()))],
+            names=["pivot", "class", "n", "root", "missing", "extra"])
 
 
-def _across(lists: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of a list's classes that are in different groups and whose set sizes allow the similarity."""
-    other = lists.select("list", F.struct("class", "n", "root").alias("other"))
-    near = F.least("n", "other.n") >= F.greatest("n", "other.n") * similarity
-    once = (F.col("other.root") == F.col("main")) | (F.col("class") > F.col("other.class"))
-    return (lists.where("root != main").join(other, "list").where((F.col("root") != F.col("other.root")) & near & once)
-            .select(F.greatest("class", "other.class").alias("a"), F.least("class", "other.class").alias("b")))
+def _band(size: Column) -> Column:
+    """Sets of about the same size share a band."""
+    return F.floor(F.log(F.greatest(size, F.lit(1))) / math.log(1.02)).cast("int")
 
 
-def pairs_across_groups(classes: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of ``classes`` with different ``root`` whose sketches may share enough values.
+def pairs_beside_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of classes in different groups that may be similar, judged by what they share with their pivot.
 
-    All classes start in one list.  A list is split by the values that are
-    rarest in it, by the same rule as the first lists: similar sketches meet in
-    a part.  Parts with more than ``LIST_PAIRS`` classes outside their largest
-    group are split again.  Where the parts would need more comparisons than
-    the list itself, the list is compared whole.
+    Within the pivot, two sets have at most what is left when, in each part of the
+    hash range, only the larger number of lacking shingles is taken away.  Beside
+    it, they have at most the smaller number of shingles that are not one class's
+    alone (``loose``).  Every member that is similar to the pivot comes out paired with it, which
+    settles the rest of its group too.
     """
-    must = _must(similarity)
-    lists = classes.select(F.lit(0).cast("long").alias("list"), "class", "n", "root")
-    lists = stage(lists.join(_spread(lists, "list"), "list").where("apart > 0"), "mixed-lists")
-    found = []
-    while not lists.isEmpty():
-        entries = lists.select("list", "class", "n", "root").join(classes.select("class", "sketch"), "class").select(
-            "list", "class", "n", "root", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
-        # A value that only one group has is shared by no pair in question, so it counts as rarest.
-        rank = F.row_number().over(Window.partitionBy("list", "class").orderBy("apart", "size", "value"))
-        ranked = entries.join(_spread(entries, "list", "value"), ["list", "value"]).withColumn("rank", rank)
-        parts = stage(ranked.where((F.col("rank") <= F.col("k") - must + 1) & (F.col("apart") > 0)).select(
-            F.col("list").alias("whole"), F.xxhash64("list", "value").alias("list"), "class", "n", "root"), "list-parts")
-        spread = stage(_spread(parts, "whole", "list").where("apart > 0"), "part-sizes")
-        work = spread.groupBy("whole").agg(F.sum(F.col("apart") * F.col("size")).alias("work"))
-        split = lists.join(work.withColumnRenamed("whole", "list"), "list", "left")
-        dearer = F.coalesce(F.col("work") >= F.col("apart") * F.col("size"), F.lit(False))
-        found.append(_across(split.where(dearer), similarity))
-        cheaper = split.where(~dearer).select(F.col("list").alias("whole")).distinct()
-        parts = parts.join(spread, ["whole", "list"]).join(cheaper, "whole", "left_semi").drop("whole")
-        found.append(_across(parts.where(F.col("apart") <= LIST_PAIRS), similarity))
-        lists = stage(parts.where(F.col("apart") > LIST_PAIRS), "mixed-lists")
-    pairs = classes.select(F.col("class").alias("a"), F.col("class").alias("b")).limit(0)
-    for more in found:
-        pairs = pairs.unionByName(more)
-    return pairs.distinct()
+    schema = "pivot long, class long, n long, root long, missing array<int>, extra array<long>"
+    compared = stage(members.join(sets.toDF("class", "set_a"), "class").join(sets.toDF("pivot", "set_b"), "pivot")
+                     .mapInArrow(_beside, schema), "pivot-overlaps")
+    extra = compared.select("pivot", "class", F.explode("extra").alias("value")).withColumn(
+        "copies", F.count("*").over(Window.partitionBy("pivot", "value")))
+    loose = extra.where("copies > 1").groupBy("pivot", "class").agg(F.count("*").alias("loose"))
+    pivots = compared.where("class = pivot").select("pivot", F.col("n").alias("pivot_n"), F.col("root").alias("pivot_root"))
+    shared = F.col("n") - F.size("extra")
+    known = stage(compared.withColumn("shared", shared).drop("extra").join(loose, ["pivot", "class"], "left").join(pivots, "pivot").withColumns({
+        "loose": F.coalesce("loose", F.lit(0)),
+        "similar": F.col("shared") * 100 >= percent * (F.col("n") + F.col("pivot_n") - F.col("shared"))}), "pivot-members")
+    joined = known.where("similar AND root != pivot_root").select("pivot", "root").distinct()
+    apart = known.where("root != pivot_root").join(joined, ["pivot", "root"], "left_anti")
+
+    most = (F.col("shared") + F.col("loose")) * (100 + percent) / percent - F.col("n")  # size of the largest set that can be similar
+    least = F.ceil(F.col("n") * percent / 100)
+    sizes = F.explode(F.sequence(_band(least), _band(F.least(most, F.col("n") * 100 / percent))))
+    about = F.struct("class", "n", "root", "missing", "loose")
+    one = apart.where(most >= least).select("pivot", "pivot_n", sizes.alias("band"), about.alias("x"))
+    other = known.join(apart.select("pivot", "class", F.lit(True).alias("apart")), ["pivot", "class"], "left").select(
+        "pivot", _band(F.col("n")).alias("band"), about.alias("y"), "apart")
+    lacking = F.aggregate(F.zip_with("x.missing", "y.missing", lambda a, b: F.greatest(a, b)), F.lit(0), lambda total, n: total + n)
+    common = F.col("pivot_n") - lacking + F.least("x.loose", "y.loose")
+    possible = ((common * 100 >= percent * (F.col("x.n") + F.col("y.n") - common)) & (F.col("x.root") != F.col("y.root"))
+                & (F.col("apart").isNull() | (F.col("x.class") > F.col("y.class"))))
+    found = one.join(other, ["pivot", "band"]).where(possible).select(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
+    to_pivot = known.where("similar AND root != pivot_root").select(F.col("class").alias("a"), F.col("pivot").alias("b"))
+    both = found.unionByName(to_pivot)
+    return both.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def _estimated(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
@@ -187,13 +215,20 @@ def _verified(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _full_sets(docs: DataFrame, needed: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """``(class, shingles)`` with the whole sets of the classes in ``needed``."""
+    first = stage(needed.distinct().join(classes, "class").select("first_id").distinct(), "needed-documents")
+    if first.count() <= SENT_IDS:  # then the texts need not be shuffled
+        first = F.broadcast(first)
+    texts = docs.select("doc_id", "text").join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
+    return stage(shingle_sets(texts, width, full=True).where("class IS NOT NULL").select("class", "shingles")
+                 .dropDuplicates(["class"]), "full-sets")
+
+
 def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the candidate ``pairs`` whose full shingle sets are similar."""
     pairs = stage(_estimated(pairs, classes, percent / 100), "candidate-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select("first_id")
-    texts = docs.select("doc_id", "text").join(needed.distinct(), F.col("doc_id") == F.col("first_id"), "left_semi")
-    whole = stage(shingle_sets(texts, width, full=True).where("class IS NOT NULL").select("class", "shingles")
-                  .dropDuplicates(["class"]), "full-sets")
+    whole = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("class")), classes, width)
     return (pairs.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b")
             .mapInArrow(lambda batches: _verified(batches, percent), pairs.schema))
 
@@ -214,11 +249,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = stage(worded.groupBy("class").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"),
                                                 F.first("shingles").alias("sketch")), "sketch-classes")
     lists = _lists(classes, similarity)
-    roots = connected_components(_links(docs, classes, candidate_pairs(lists, similarity), width, percent))
-    unsettled = stage(_unsettled(lists, classes, roots), "unsettled-classes")
+    links = connected_components(_links(docs, classes, hub_pairs(lists, similarity), width, percent))
+    more = pairs_across_groups(lists, links, similarity)
+    unsettled = stage(_with_pivots(lists, links), "unsettled-classes")
     if not unsettled.isEmpty():
-        more = _links(docs, classes, pairs_across_groups(unsettled, similarity), width, percent)
-        roots = connected_components(roots.toDF("a", "b").unionByName(more))
+        whole = _full_sets(docs, unsettled.select("class"), classes, width)
+        more = more.unionByName(pairs_beside_pivots(unsettled, whole, percent)).distinct()
+    roots = connected_components(links.toDF("a", "b").unionByName(_links(docs, classes, more, width, percent)))
     firsts = stage(classes.join(roots, F.col("class") == F.col("node"), "left")
                    .select("class", "first_id", F.coalesce("root", "class").alias("root")), "class-roots")
     smallest = firsts.groupBy("root").agg(F.min("first_id").alias("component_id"))
