@@ -35,7 +35,7 @@ from veld.llm.words import SPACE_SEPARATED, hash_words, mix, shingles, small_bat
 from veld.sources.tables import read_table
 
 SKETCH = 64
-LIST_PAIRS = 256
+LIST_PAIRS = 64
 HUBS = 16
 SENT_IDS = 2_000_000  # ids of texts to look at again that are broadcast at most; more are joined by a shuffle
 PARTS = 64  # of the hash range, by which lacking shingles are counted; a power of two
