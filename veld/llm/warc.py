@@ -14,6 +14,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,13 +24,15 @@ from pyspark.sql.types import BinaryType, MapType, StringType, StructField, Stru
 
 from veld.llm.html_tree import parse
 
-VERSION = "WARC/1.0\r\n"
+FORMAT = "WARC/1."  # a record starts with it and 0 or 1, the versions that can be read
+VERSION = f"{FORMAT}0\r\n"  # that is written
 RECORD_END = "\r\n\r\n"
 RECORD = StructType([StructField("headers", MapType(StringType(), StringType())), StructField("content", BinaryType())])
 
 #: Response headers that derived records repeat as they are.
 KEPT = ("WARC-Target-URI", "WARC-Date", "WARC-Payload-Digest", "WARC-IP-Address", "WARC-Warcinfo-ID")
 _NAMESPACE = uuid.UUID("3f0d3f5e-6f1b-5d0e-9a77-0f6a4c1f6c11")
+_CHUNK = re.compile(rb"([0-9a-fA-F]+)[^\r\n]*\r\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
 _LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -58,6 +61,39 @@ def _body(content: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, {name.lower(): value for name, value in _fields(lines)}, body
 
 
+def _joined(body: bytes) -> bytes:
+    """A body sent in chunks as one; a body that was stored without its chunk sizes stays as it is."""
+    parts, at = [], 0
+    while chunk := _CHUNK.match(body, at):
+        at = chunk.end() + int(chunk[1], 16)
+        parts.append(body[chunk.end():at])
+        if at == chunk.end():
+            break
+        at += 2
+    return b"".join(parts) if parts else body
+
+
+def _plain(body: bytes, http: dict[str, str]) -> bytes:
+    """A body without its transfer and content encoding.
+
+    What comes before a damaged place is kept.  A body that was stored
+    decoded, or has an encoding other than gzip or deflate, stays as it is.
+    """
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        body = _joined(body)
+    if re.search("gzip|deflate", http.get("content-encoding", ""), re.I):
+        for form in (47, -15):  # with a gzip or zlib header, or without any
+            stream, found = zlib.decompressobj(form), []
+            try:
+                for at in range(0, len(body), 65536):
+                    found.append(stream.decompress(body[at:at + 65536]))
+            except zlib.error:
+                pass
+            if any(found):
+                return b"".join(found)
+    return body
+
+
 def _decoded(body: bytes, content_type: str) -> tuple[str, str]:
     """Text of a body and its charset, as declared by the server, then by the page, else UTF-8."""
     found = _CHARSET.search(content_type) or _CHARSET.search(body[:2048].decode("latin-1"))
@@ -83,6 +119,7 @@ def derive(headers: dict[str, str], content: bytes) -> list[tuple[list[tuple[str
     status, http, body = _body(content)
     content_type = http.get("content-type", "")
     headers = {"WARC-Payload-Digest": digest(body), **{k: v for k, v in headers.items() if v is not None}}
+    body = _plain(body, http)
     fields = [("http-status", status), *((f"http-{name}", value) for name, value in http.items())]
     records = []
     if re.match(r"text/|application/xhtml|$", content_type, re.I):
@@ -131,7 +168,8 @@ def write_records(records: DataFrame, path: str, compression: str = "none") -> N
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC files at ``path``, plain or gzipped, with all their headers.
 
-    Files are split at the end of a record and the version line of the next, so
+    Files of version 1.0 and 1.1 can be read; one that starts with another version
+    fails.  Files are split at the end of a record and the version of the next, so
     plain files are read in parallel.  A content that holds this very sequence, as
     an archive within an archive does, ends there.
     """
@@ -139,14 +177,19 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             headers, contents = [], []
             for record in batch.column("record").to_pylist():
-                head, _, content = record.removeprefix(VERSION.encode()).partition(b"\r\n\r\n")
+                version, _, rest = record.removeprefix(FORMAT.encode()).partition(b"\r\n")
+                if version not in (b"0", b"1"):
+                    if record.startswith(b"WARC/"):
+                        raise ValueError(f"only versions 1.0 and 1.1 can be read, not {record[:10]!r}")
+                    continue  # the rest of a content that names the format
+                head, _, content = rest.partition(b"\r\n\r\n")
                 headers.append(fields := list(dict(_fields(head.decode("utf-8", "replace"))).items()))
                 length = dict(fields).get("Content-Length", "")
                 contents.append(content[:int(length)] if length.isdigit() else content)
             yield pa.RecordBatch.from_arrays([pa.array(headers, pa.map_(pa.string(), pa.string())), pa.array(contents, pa.binary())],
                                              names=["headers", "content"])
 
-    lines = spark.read.option("lineSep", RECORD_END + VERSION).text(path)
+    lines = spark.read.option("lineSep", RECORD_END + FORMAT).text(path)
     return lines.select(F.col("value").cast("binary").alias("record")).mapInArrow(parsed, RECORD)
 
 
