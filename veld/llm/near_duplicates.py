@@ -36,7 +36,6 @@ from veld.sources.tables import read_table
 
 SKETCH = 64
 LIST_PAIRS = 64
-HUBS = 16
 SENT_IDS = 2_000_000  # ids of texts to look at again that are broadcast at most; more are joined by a shuffle
 PARTS = 64  # of the hash range, by which lacking shingles are counted; a power of two
 
@@ -99,16 +98,15 @@ def _lists(classes: DataFrame, similarity: float) -> DataFrame:
 
 
 def hub_pairs(lists: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of each class with the hub of its list, or with one of the hubs of a long list.
+    """Distinct pairs ``(a, b)`` of each class with the hub of its list, so at most one pair per entry.
 
     A hub is the class with the fewest values of its own, so all copies of a text
     tend to meet the same one.  Pairs whose set sizes rule the similarity out are
     left out.
     """
-    seat = F.when(F.col("size") <= LIST_PAIRS, F.lit(0)).otherwise(F.pmod("class", F.lit(HUBS)))
-    hubs = lists.groupBy("value", seat.alias("seat")).agg(F.min(F.struct("own", "class", "n")).alias("hub"))
+    hubs = lists.groupBy("value").agg(F.min(F.struct("own", "class", "n")).alias("hub"))
     near = (F.least("n", "hub.n") >= F.greatest("n", "hub.n") * similarity) & (F.col("class") != F.col("hub.class"))
-    return lists.join(hubs.select("value", "hub"), "value").where(near).select(
+    return lists.join(hubs, "value").where(near).select(
         F.greatest("class", "hub.class").alias("a"), F.least("class", "hub.class").alias("b")).distinct()
 
 
