@@ -107,7 +107,6 @@ def test_many_near_copies_are_linked_through_hubs(spark, monkeypatch):
 
 def test_texts_that_share_only_common_passages_are_linked(spark, monkeypatch):
     monkeypatch.setattr(near, "LIST_PAIRS", 4)
-    monkeypatch.setattr(near, "HUBS", 1)
     passages = [sentence(100 + i, 40) for i in range(12)]
     chosen = [random.Random(i).sample(range(12), 6) for i in range(60)]
     rows = [(i, " ".join(passages[p] for p in own)) for i, own in enumerate(chosen)]
