@@ -182,3 +182,11 @@ def test_folding_changes_in_any_order_keeps_the_owner(spark):
             log = crm.folded_log(log.unionByName(spark.createDataFrame([events[i] for i in some] * 2, schema))).checkpoint()
         assert sorted(map(tuple, crm.current_state(log).collect())) == expected
         assert log.where("source_table = 'accounts'").count() == 1
+
+
+def test_streams_look_up_their_files_in_few_tasks(spark, scratch):
+    setting, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+    spark.range(1).write.parquet(f"{scratch}/numbers")
+    stream = spark.readStream.schema("id long").parquet(f"{scratch}/numbers")
+    batches.run_until_drained(stream, lambda df, _: seen.append(int(df.sparkSession.conf.get(setting))), f"{scratch}/numbers-checkpoint")
+    assert seen == [4 * spark.sparkContext.defaultParallelism]
