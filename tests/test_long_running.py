@@ -143,6 +143,21 @@ def test_malformed_drop_lines_are_set_aside(spark, scratch):
     assert sorted(r.line[:3] for r in bad) == ["272", "273"] and {r.file_name for r in bad} == {"cdr_voice_20260301_000000_001.csv"}
 
 
+def test_many_small_drops_are_one_batch(spark, scratch):
+    # Drops made up for the test.
+    landing = scratch / "small"
+    landing.mkdir()
+    for i in range(1100):
+        (landing / f"cdr_voice_20260301_000000_{i:04d}.csv").write_text(
+            f"msisdn,tower_id,call_type,dest_nr,call_duration_sec,start_time\n27{i},5,voice,27,60,2026-03-01 00:00:00\n")
+    target, setting = f"{scratch}/small-calls", "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    rows = ingest.ingest_drops(spark, str(landing), "cdr_voice", target, f"{target}/_checkpoint")
+    assert rows.select("msisdn", "file_name").distinct().count() == 1100
+    assert spark.read.parquet(f"{target}/_files").select("_batch").distinct().count() == 1
+    assert spark.conf.get(setting) == before
+
+
 def test_expenses_that_hold_all_requests_skip_the_fold(spark, monkeypatch):
     day = dt.date(2026, 1, 5)
     expenses = spark.createDataFrame([("fits", "a@x", 10, day), ("tight", "a@x", 10, day)],
