@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from veld.operators import reconcile
+from veld.operators import dedup, reconcile
 from veld.operators.reconcile import unequal_rows
 from veld.plans import reach
 
@@ -37,3 +37,11 @@ def test_one_lost_and_one_doubled_row_are_named(spark, monkeypatch):
     swapped = [row for row in rows if row != ("file4", 4, "x")] + [("file1", 1, "x")]
     assert unequal_rows({"sent": table(rows), "stored": table(swapped)}, "file").count() == 2
     assert unequal_rows({"a": table(rows), "b": table(rows), "c": table(rows)}, "file").count() == 0
+
+
+def test_compared_rows_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 10)
+    rows = spark.range(300).selectExpr("'one file' AS file_name", "id")
+    found = reconcile.unequal_rows({"here": rows, "there": rows.where("id != 5")}, "file_name")
+    assert ", 60), REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+    assert [(r.id, r.here, r.there) for r in found.collect()] == [(5, 1, 0)]
