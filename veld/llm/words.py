@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SEGMENT_BYTES = 1 << 20  # bytes hashed at a time; bounds the working memory whatever a text's length
+SEGMENT_BYTES = 1 << 18  # bytes hashed at a time; bounds the working memory whatever a text's length
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -114,7 +114,7 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of ``column``, one row at least."""
     for batch in batches:
         texts = batch.column(column)
