@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from veld.operators import dedup, reconcile
 from veld.operators.reconcile import unequal_rows
-from veld.plans import reach
+from veld.plans import reach, telecom
 
 START = dt.datetime(2026, 3, 1)
 
@@ -45,3 +47,14 @@ def test_compared_rows_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
     found = reconcile.unequal_rows({"here": rows, "there": rows.where("id != 5")}, "file_name")
     assert ", 60), REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
     assert [(r.id, r.here, r.there) for r in found.collect()] == [(5, 1, 0)]
+
+
+def test_usage_layer_is_dealt_to_tasks_by_its_number_of_records(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 10)
+    at = "timestamp_ntz'2026-03-01 00:00:00' + make_dt_interval(0, 0, cast(id as int))"
+    data = spark.range(600).selectExpr("cast(id % 7 as string) AS msisdn", "1L AS up_bytes", "2L AS down_bytes", "'video' AS data_type",
+                                       f"{at} AS event_datetime")
+    calls = spark.range(600).selectExpr("cast(id % 7 as string) AS msisdn", "'voice' AS call_type", "3 AS call_duration_sec", f"{at} AS start_time")
+    layer = telecom.usage_by_interval(data, calls)
+    assert layer.groupBy("interval_minutes", "category").agg(F.sum("event_count").alias("n")).where("n != 600").isEmpty()
+    assert "hashpartitioning(msisdn" in (plan := layer._jdf.queryExecution().toString()) and ", 60), REPARTITION_BY_NUM" in plan

@@ -12,7 +12,9 @@ use the bucketed two-level scan in ``veld.operators.sessions``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veld.functions.rating import (
@@ -23,7 +25,7 @@ from veld.functions.rating import (
     voice_cost_zar,
 )
 from veld.functions.time import hour_start, time_bucket
-from veld.operators.dedup import distinct_rows
+from veld.operators.dedup import distinct_rows, spread
 from veld.operators.sessions import runs_within_period, session_summary, sessionize
 from veld.session import table_path, use_utc
 from veld.sources import sinks
@@ -200,26 +202,30 @@ def tower_load(data: DataFrame, voice: DataFrame) -> DataFrame:
 def usage_by_interval(data: DataFrame, voice: DataFrame, minutes: tuple[int, ...] = INTERVAL_MINUTES) -> DataFrame:
     """Event count and volume per interval, subscriber, category and usage type.
 
-    Records are aggregated once to the finest interval; each of those rows is
-    then repeated once per interval width and rolled up in a single second
-    aggregate (every width is a multiple of the finest), so the records are
-    read and shuffled once.
+    Intervals never cross the widest of them, so the records are shuffled once,
+    by subscriber and widest interval.  Repeated rows, the finest interval and
+    the rollup to every width (each a multiple of the finest) are then settled
+    inside a task, which gets a bounded share of the records.
     """
-    usage = distinct_usage(data, voice).where(F.col("msisdn").isNotNull())
-    keys = ["msisdn", "category", "usage_type"]
     widths = sorted(minutes)
-    finest = widths[0]
-    base = usage.groupBy(time_bucket("ts", f"{finest} minutes").alias("__start"), *keys).agg(
-        F.count(F.lit(1)).alias("__n"), F.sum("amount").alias("__v")
-    )
-    level = F.explode(F.array(*[F.lit(m) for m in widths])).alias("interval_minutes")
-    levels = base.select(level, "__start", *keys, "__n", "__v")
-    start = F.coalesce(*[F.when(F.col("interval_minutes") == m, time_bucket("__start", f"{m} minutes"))
-                         for m in widths])
-    return levels.groupBy("interval_minutes", start.alias("interval_start"), *keys).agg(
-        F.sum("__n").cast("long").alias("event_count"), F.sum("__v").cast("long").alias("volume")
-    ).select(F.col("interval_minutes").cast("int").alias("interval_minutes"), "interval_start", *keys,
-             "event_count", "volume")
+    keys = ["msisdn", "__widest", "category", "usage_type"]
+
+    def summed(rows: DataFrame, time: str, category: str, kind: str, amount: Column) -> DataFrame:
+        known = rows.where(F.col("msisdn").isNotNull()).withColumn("__widest", time_bucket(time, f"{math.lcm(*widths)} minutes"))
+        own = distinct_rows(spread(known, "msisdn", "__widest")).select(
+            "msisdn", "__widest", F.lit(category).alias("category"), F.col(kind).alias("usage_type"),
+            time_bucket(time, f"{widths[0]} minutes").alias("__start"), amount.cast("long").alias("__v"))
+        base = own.groupBy(*keys, "__start").agg(F.count(F.lit(1)).alias("__n"), F.sum("__v").alias("__v"))
+        levels = base.select(F.explode(F.array(*[F.lit(m) for m in widths])).alias("interval_minutes"), "*")
+        start = F.coalesce(*[F.when(F.col("interval_minutes") == m, time_bucket("__start", f"{m} minutes")) for m in widths])
+        return levels.groupBy("interval_minutes", start.alias("interval_start"), *keys).agg(
+            F.sum("__n").cast("long").alias("event_count"), F.sum("__v").cast("long").alias("volume"))
+
+    volume = F.coalesce("up_bytes", F.lit(0)) + F.coalesce("down_bytes", F.lit(0))
+    both = summed(data, "event_datetime", "data", "data_type", volume).unionByName(
+        summed(voice, "start_time", "call", "call_type", F.coalesce("call_duration_sec", F.lit(0))))
+    return both.select(F.col("interval_minutes").cast("int").alias("interval_minutes"), "interval_start", "msisdn", "category",
+                       "usage_type", "event_count", "volume")
 
 
 def hourly_usage_cost(data: DataFrame, voice: DataFrame) -> DataFrame:
