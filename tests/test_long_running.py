@@ -158,6 +158,23 @@ def test_many_small_drops_are_one_batch(spark, scratch):
     assert spark.conf.get(setting) == before
 
 
+def test_a_batch_of_drops_is_bounded_in_files_and_bytes(spark, scratch, monkeypatch):
+    # Drops made up for the test.
+    landing = scratch / "bounded"
+    landing.mkdir()
+    for i in range(10):
+        (landing / f"cdr_voice_20260301_000000_{i:03d}.csv").write_text(
+            f"msisdn,tower_id,call_type,dest_nr,call_duration_sec,start_time\n27{i},5,voice,27,60,2026-03-01 00:00:00\n")
+    size = (landing / "cdr_voice_20260301_000000_000.csv").stat().st_size
+    for files, most_bytes, batch_count in ((4, 256 << 20, 3), (50_000, 5 * size, 2), (50_000, 256 << 20, 1)):
+        monkeypatch.setattr(ingest, "MAX_FILES_PER_TRIGGER", files)
+        monkeypatch.setattr(ingest, "MAX_BYTES_PER_TRIGGER", most_bytes)
+        target = f"{scratch}/bounded-{batch_count}"
+        rows = ingest.ingest_drops(spark, str(landing), "cdr_voice", target, f"{target}/_checkpoint")
+        assert sorted(r.msisdn for r in rows.collect()) == [f"27{i}" for i in range(10)]
+        assert spark.read.parquet(f"{target}/_files").select("_batch").distinct().count() == batch_count
+
+
 def test_expenses_that_hold_all_requests_skip_the_fold(spark, monkeypatch):
     day = dt.date(2026, 1, 5)
     expenses = spark.createDataFrame([("fits", "a@x", 10, day), ("tight", "a@x", 10, day)],
